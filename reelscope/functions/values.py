@@ -27,7 +27,7 @@ def date_parts(d: Column | str) -> list[Column]:
 def decimal_text_to_int(c: Column | str) -> Column:
     """Integer part of a decimal number written as text ('2019', '2019.0', ' 2019');
     empty or unreadable text gives null."""
-    return F.try_cast(F.try_cast(trim_ws(c), "decimal(38,6)"), "int")
+    return trim_ws(c).try_cast("decimal(38,6)").try_cast("int")
 
 
 def pct_truncated(part: Column, whole: Column) -> Column:
@@ -78,7 +78,7 @@ def first_top_number(q: Column | str, cap: int = 10) -> Column:
     ascii_digits = F.translate(digits, _DIGITS_FROM, _DIGITS_TO)
     significant = F.regexp_replace(ascii_digits, "^0+", "")
     value = F.when(F.length(significant) > len(str(cap)), F.lit(cap)).otherwise(
-        F.least(F.coalesce(F.try_cast(significant, "int"), F.lit(0)), F.lit(cap))
+        F.least(F.coalesce(significant.try_cast("int"), F.lit(0)), F.lit(cap))
     )
     return F.when(as_col(q).isNull() | (digits == ""), F.lit(None).cast("int")).otherwise(value)
 

@@ -33,7 +33,7 @@ def conform_schema(df: DataFrame, schema: T.StructType = CATALOG_SCHEMA, text_de
         if field.name in df.columns:
             c = F.col(field.name)
             if df.schema[field.name].dataType != field.dataType:
-                c = F.try_cast(c, field.dataType)
+                c = c.try_cast(field.dataType)
             cols.append(c.alias(field.name))
         else:
             default = text_default if isinstance(field.dataType, T.StringType) else None
