@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import functions as fn
 from ..operators import aggregates as agg
 from ..operators import filters as flt
 from ..operators import headline as hl
 from ..operators import profiling as prof
 from ..operators import ranking as rk
 from ..operators.cleaning import drop_incomplete, fill_defaults
+from ..schema import FILTER_METHOD
+from ..session import fresh_dir
 from ..sources.catalog import read_table, read_titles
+from ..sources.logs import append_search
 
 
 def _filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,3 +449,60 @@ SELECT year_added AS year, count_if(contains(lower(country), 'south korea'))::BI
        count_if(contains(lower(country), 'south korea'))::DOUBLE / count(*) * 100 AS share
 FROM titles WHERE year_added IS NOT NULL GROUP BY 1
 """
+
+
+def truncate_text(spark: SparkSession, data_dir: str, col: str = "description", limit: int = 140) -> DataFrame:
+    return read_titles(spark, data_dir).select("show_id", fn.truncate_text(col, limit).alias("short"))
+
+
+def _ws_trim_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{fn.WS}+|{fn.WS}+$', '', 'g')"
+
+
+TRUNCATE_TEXT_SQL = f"""
+SELECT show_id, CASE
+  WHEN description IS NULL OR description IN ('', 'Unknown') THEN 'N/A'
+  WHEN length({_ws_trim_sql('description')}) <= 140 THEN {_ws_trim_sql('description')}
+  ELSE regexp_replace(substr({_ws_trim_sql('description')}, 1, 137), '{fn.WS}+$', '', 'g') || '...' END AS short
+FROM titles
+"""
+
+
+def short_label(spark: SparkSession, data_dir: str, n: int = 18) -> DataFrame:
+    return read_titles(spark, data_dir).select("show_id", fn.short_label("title", n).alias("label"))
+
+
+SHORT_LABEL_SQL = "SELECT show_id, CASE WHEN length(title) > 18 THEN substr(title, 1, 18) || '…' ELSE title END AS label FROM titles"
+
+
+def parse_date_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = fn.parse_date("date_added")
+    return read_titles(spark, data_dir).select("show_id", d.alias("added_date"), *fn.date_parts(d))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.approx_distinct_counts(read_table(spark, data_dir, "user_interactions"))
+
+
+def smart_picks(
+    spark: SparkSession, data_dir: str, genre: str = "Dramas", type: str = "Movie", era: str = "Golden Era (2010-2019)",
+    rating: str = "All Ratings", show_all: bool = False, log_dir: str | None = None,
+) -> DataFrame:
+    """The recommendation page's attribute picks; the search is logged with its four
+    parameters and the match count to ``log_dir`` (a fresh folder by default)."""
+    picks = flt.smart_picks(_filled(spark, data_dir), genre, type, era, rating, show_all)
+    matches = flt.smart_picks(_filled(spark, data_dir), genre, type, era, rating, False, 1).select("match_count").first()
+    count = matches["match_count"] if matches else 0
+    append_search(
+        spark, log_dir or fresh_dir(spark, "search_log"), FILTER_METHOD,
+        {"genre": genre, "type": type, "era": era, "rating": rating}, count,
+    )
+    return picks
+
+
+SMART_PICKS_SQL = f"""
+WITH m AS (SELECT show_id, title, type, release_year, rating, listed_in, description FROM ({FILLED_TITLES_SQL})
+           WHERE contains(lower(listed_in), 'dramas') AND type = 'Movie' AND release_year BETWEEN 2010 AND 2019),
+r AS (SELECT *, (row_number() OVER (ORDER BY release_year DESC NULLS LAST, show_id))::INT AS rank FROM m)
+SELECT r.*, (SELECT count(*) FROM m)::BIGINT AS match_count FROM r WHERE rank <= 10
+"""

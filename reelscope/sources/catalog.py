@@ -30,8 +30,12 @@ SCHEMAS = {
 }
 
 
+def table_file(name: str) -> str:
+    return f"{name}.parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
