@@ -16,7 +16,7 @@ DATE_FORMATS = ("MMMM d, yyyy", "yyyy-MM-dd")
 def parse_date(c: Column | str, formats=DATE_FORMATS) -> Column:
     """Date from text: trimmed, then each format in turn; unreadable text gives null."""
     t = trim_ws(c)
-    return F.coalesce(*[F.try_to_date(t, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
 def date_parts(d: Column | str) -> list[Column]:

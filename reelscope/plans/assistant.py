@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import heading_case, normalize_text
+from ..functions.text import WS, heading_case, normalize_text
 from ..functions.values import first_top_number, thousands, time_label
 from ..operators import questions as qs
 from ..operators import search as se
@@ -215,3 +215,22 @@ SELECT * FROM (SELECT show_id, title, type, release_year, rating,
   (row_number() OVER (ORDER BY md5('reelscope:' || show_id), show_id))::INT AS rank
   FROM titles WHERE listed_in ILIKE '%Dramas%') WHERE rank <= 3
 """
+
+
+def _truncate_sql(expr: str, limit: int) -> str:
+    t = f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
+    return (f"CASE WHEN {expr} IS NULL OR {expr} IN ('', 'Unknown') THEN 'N/A' WHEN length({t}) <= {limit} THEN {t} "
+            f"ELSE regexp_replace(substr({t}, 1, {limit - 3}), '{WS}+$', '', 'g') || '...' END")
+
+
+CAST_OF_SQL = _best_sql(f"show_id, title, {_truncate_sql('cast_members', 200)} AS cast, release_year", "keepers")
+
+TITLE_DETAILS_SQL = _best_sql(
+    f"show_id, title, type, release_year, rating, director, country, {_truncate_sql('listed_in', 80)} AS genres, "
+    f"{_truncate_sql('cast_members', 100)} AS cast, {_truncate_sql('description', 160)} AS description",
+    "keepers",
+)
+
+NORMALIZE_QUESTIONS_SQL = f"""
+SELECT question_id, regexp_replace(lower(replace(question, 'İ', 'i̇')), '^{WS}+|{WS}+$', '', 'g') AS q FROM assistant_questions
+"""

@@ -506,3 +506,20 @@ WITH m AS (SELECT show_id, title, type, release_year, rating, listed_in, descrip
 r AS (SELECT *, (row_number() OVER (ORDER BY release_year DESC NULLS LAST, show_id))::INT AS rank FROM m)
 SELECT r.*, (SELECT count(*) FROM m)::BIGINT AS match_count FROM r WHERE rank <= 10
 """
+
+
+PROFILE_CATALOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{'int' if c in ('release_year', 'year_added') else 'string'}' AS data_type, "
+    f"count({c})::BIGINT AS non_null, (count(*) - count({c}))::BIGINT AS nulls, count(DISTINCT {c})::BIGINT AS distinct_values, "
+    f"count(*)::BIGINT AS row_count FROM titles"
+    for i, c in enumerate(
+        ["show_id", "type", "title", "director", "cast_members", "country", "date_added",
+         "release_year", "rating", "duration", "listed_in", "description", "year_added"]
+    )
+)
+
+PARSE_DATE_ADDED_SQL = f"""
+WITH p AS (SELECT show_id, coalesce(try_strptime({_ws_trim_sql('date_added')}, '%B %-d, %Y'),
+                                    try_strptime({_ws_trim_sql('date_added')}, '%Y-%m-%d'))::DATE AS added_date FROM titles)
+SELECT show_id, added_date, day(added_date) AS day, month(added_date) AS month, year(added_date) AS year FROM p
+"""
