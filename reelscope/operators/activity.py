@@ -94,10 +94,11 @@ def recommendation_conversion(searches: DataFrame, clicks: DataFrame) -> DataFra
 
 def search_facet_usage(searches: DataFrame) -> DataFrame:
     """How often each (facet, value) is chosen in attribute searches."""
-    params = parse_params("query_parameters")
-    pairs = searches.where((F.col("search_method") == FILTER_METHOD) & params.isNotNull()).select(
-        F.explode(params).alias("facet", "value"), "results_count"
+    # Parsed once into a column; the explode skips rows whose map is null.
+    parsed = searches.where(F.col("search_method") == FILTER_METHOD).select(
+        parse_params("query_parameters").alias("params"), "results_count"
     )
+    pairs = parsed.select(F.explode("params").alias("facet", "value"), "results_count")
     usage = pairs.groupBy("facet", "value").agg(
         F.count(F.lit(1)).alias("searches"), F.avg("results_count").alias("mean_results")
     )
@@ -109,10 +110,12 @@ def search_facet_usage(searches: DataFrame) -> DataFrame:
 def popular_seed_titles(searches: DataFrame, titles: DataFrame) -> DataFrame:
     """Titles asked for similar-title recommendations, how often, and how many catalog
     rows still carry that exact title."""
-    params = parse_params("query_parameters")
-    seeds = searches.where(
-        (F.col("search_method") == SIMILARITY_METHOD) & F.coalesce(F.map_contains_key(params, F.lit("title")), F.lit(False))
-    ).select(params["title"].alias("title"), "search_time")
+    parsed = searches.where(F.col("search_method") == SIMILARITY_METHOD).select(
+        parse_params("query_parameters").alias("params"), "search_time"
+    )
+    seeds = parsed.where(F.coalesce(F.map_contains_key("params", F.lit("title")), F.lit(False))).select(
+        F.col("params")["title"].alias("title"), "search_time"
+    )
     per_title = seeds.groupBy("title").agg(F.count(F.lit(1)).alias("searches"), F.max("search_time").alias("last_searched"))
     catalog = titles.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("catalog_rows"))
     joined = per_title.join(catalog, "title", "left").withColumn("catalog_rows", F.coalesce("catalog_rows", F.lit(0)).cast("long"))

@@ -243,3 +243,16 @@ def count_titles(df: DataFrame, type=None, country=None, genre=None) -> DataFram
     if genre is not None:
         cond = cond & like_contains("listed_in", genre)
     return df.agg(F.count_if(cond).alias("count"))
+
+
+def token_counts(
+    df: DataFrame, col: str, sep: str = ",", trim: bool = True, drop_empty: bool = True, exclude=()
+) -> DataFrame:
+    """Occurrences of every piece of a comma list over all rows, under one of the
+    splitting rules the app uses: ``sep=", "`` untrimmed (pieces keep stray commas),
+    or ``sep=","`` trimmed with empty pieces dropped or kept; ``exclude`` removes
+    exact values. Ranked by count, then value."""
+    pieces = df.select(F.explode(split_list(col, sep, trim, drop_empty, exclude)).alias("value"))
+    counts = pieces.groupBy("value").agg(F.count(F.lit(1)).alias("count"))
+    ranked = number_rows(counts, [F.col("count").desc(), F.col("value").asc()])
+    return ranked.select("value", "count", F.col("rank").cast("int"))
