@@ -27,6 +27,8 @@ from .values import (
     pct_truncated,
     thousands,
     time_label,
+    utc_date,
+    utc_wall_clock,
 )
 
 __all__ = [
@@ -34,5 +36,5 @@ __all__ = [
     "regex_ci", "rtrim_ws", "short_label", "split_list", "trim_ws", "truncate_text",
     "date_parts", "decimal_text_to_int", "first_top_number", "params_readable",
     "params_to_json", "parse_date", "parse_params", "pct_half_even", "pct_one_decimal",
-    "pct_truncated", "thousands", "time_label",
+    "pct_truncated", "thousands", "time_label", "utc_date", "utc_wall_clock",
 ]

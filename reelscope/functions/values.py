@@ -45,9 +45,25 @@ def pct_one_decimal(part: Column, whole: Column) -> Column:
     return F.round(F.try_divide(part, whole).cast("double") * 100, 1)
 
 
-def time_label(ts: Column | str) -> Column:
-    """'09:05 PM' style 12-hour clock time in the session time zone (UTC)."""
-    return F.date_format(as_col(ts), "hh:mm a")
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_wall_clock(ts: Column | str, session_time_zone: str) -> Column:
+    """A timestamp shifted so that rendering it in ``session_time_zone`` shows its UTC
+    wall-clock time."""
+    if session_time_zone in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+        return as_col(ts)
+    return F.to_utc_timestamp(as_col(ts), session_time_zone)
+
+
+def time_label(ts: Column | str, session_time_zone: str = "UTC") -> Column:
+    """'09:05 PM' style 12-hour UTC clock time."""
+    return F.date_format(utc_wall_clock(ts, session_time_zone), "hh:mm a")
 
 
 def thousands(n: Column | str) -> Column:

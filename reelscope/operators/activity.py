@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
-from ..functions.values import parse_params
+from ..functions.values import parse_params, utc_date
 from ..schema import FILTER_METHOD, SIMILARITY_METHOD
 from .ordering import number_rows
 
@@ -71,12 +71,12 @@ def orphan_interactions(clicks: DataFrame, titles: DataFrame) -> DataFrame:
 def recommendation_conversion(searches: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per UTC day: searches of each method, the clicks from each kind of pick and
     the click-through rates."""
-    s = searches.dropDuplicates(SEARCH_KEY).groupBy(F.to_date("search_time").alias("day")).agg(
+    s = searches.dropDuplicates(SEARCH_KEY).groupBy(utc_date("search_time").alias("day")).agg(
         F.count_if(F.col("search_method") == FILTER_METHOD).alias("filter_searches"),
         F.count_if(F.col("search_method") == SIMILARITY_METHOD).alias("ml_searches"),
     )
     action = F.lower(trim_ws("action_type"))
-    c = clicks.dropDuplicates(CLICK_KEY).groupBy(F.to_date("interaction_time").alias("day")).agg(
+    c = clicks.dropDuplicates(CLICK_KEY).groupBy(utc_date("interaction_time").alias("day")).agg(
         F.count_if(action == "view_filter_rec").alias("filter_clicks"),
         F.count_if(action == "view_ml_rec").alias("ml_clicks"),
     )
@@ -174,7 +174,7 @@ def approx_top_viewed_titles(clicks: DataFrame, support: float = 0.01, error: fl
 def approx_daily_distinct_titles(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ count of distinct titles clicked per UTC day."""
     return (
-        clicks.groupBy(F.to_date("interaction_time").alias("day"))
+        clicks.groupBy(utc_date("interaction_time").alias("day"))
         .agg(F.approx_count_distinct("show_id", rsd).alias("estimate"))
         .withColumn("estimate", F.col("estimate").cast("long"))
     )

@@ -113,7 +113,7 @@ SELECT question_id, term, show_id, title FROM m WHERE r = 1
 def format_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return _questions(spark, data_dir).select(
         "question_id",
-        time_label("asked_at").alias("time_label"),
+        time_label("asked_at", spark.conf.get("spark.sql.session.timeZone")).alias("time_label"),
         thousands(F.length("question")).alias("length_label"),
         heading_case("question").alias("heading"),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.values import pct_truncated
+from ..functions.values import pct_truncated, utc_date
 from ..operators.activity import normalized_action
 from ..operators.aggregates import facet_predicate
 from ..operators.cleaning import fill_defaults
@@ -82,7 +82,7 @@ def daily_search_counts(
 ) -> StreamingQuery:
     """Searches per (UTC day, method): count, zero-result count and mean results."""
     searches = read_stream(spark, source, SEARCH_SCHEMA, max_files_per_trigger, file_glob)
-    out = searches.groupBy(F.to_date("search_time").alias("day"), "search_method").agg(
+    out = searches.groupBy(utc_date("search_time").alias("day"), "search_method").agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if(F.col("results_count") == 0).alias("zero_results"),
         F.avg("results_count").alias("mean_results"),
