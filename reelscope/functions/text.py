@@ -124,10 +124,19 @@ def regex_ci(c: Column | str, pattern: str) -> Column:
 def like_contains(c: Column | str, term: Column | str, case_sensitive: bool = False) -> Column:
     """``c LIKE '%term%'`` where % and _ inside ``term`` stay wildcards and nothing
     is an escape character. Null never matches."""
+    text = as_col(c)
     if isinstance(term, str):
-        escaped = F.lit(term.replace("\\", "\\\\"))
-    else:
-        escaped = F.regexp_replace(term, r"\\", r"\\\\")
+        if "%" not in term and "_" not in term:
+            plain = text.contains(term) if case_sensitive else F.lower(text).contains(F.lower(F.lit(term)))
+            return F.coalesce(plain, F.lit(False))
+        pattern = F.lit("%" + term.replace("\\", "\\\\") + "%")
+        like = F.like(text, pattern) if case_sensitive else F.ilike(text, pattern)
+        return F.coalesce(like, F.lit(False))
+    escaped = F.regexp_replace(term, r"\\", r"\\\\")
+    wild = term.contains("%") | term.contains("_")
     pattern = F.concat(F.lit("%"), escaped, F.lit("%"))
-    test = F.like(as_col(c), pattern) if case_sensitive else F.ilike(as_col(c), pattern)
-    return F.coalesce(test, F.lit(False))
+    like = F.like(text, pattern) if case_sensitive else F.ilike(text, pattern)
+    # Without wildcards the pattern is a plain substring: test it without building
+    # a regular expression per row.
+    plain = text.contains(term) if case_sensitive else F.lower(text).contains(F.lower(term))
+    return F.coalesce(F.when(wild, like).otherwise(plain), F.lit(False))
