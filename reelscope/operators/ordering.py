@@ -77,3 +77,15 @@ def competition_rank(df: DataFrame, value_col: str, rank_col: str = "rank") -> D
         ),
     ).select(value_col, "_above")
     return df.join(above, value_col).withColumn(rank_col, (F.col("_above") + 1).cast("int")).drop("_above")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism before
+    CPU-heavy per-row work (regex tagging, gram explosion, tokenising).
+
+    Large inputs already arrive in many splits and are returned unchanged; a small
+    input read from one file would otherwise run that work in a single task.
+    Counting partitions plans the scan but runs no job.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
