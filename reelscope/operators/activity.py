@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.text import trim_ws
 from ..functions.values import parse_params, utc_date
 from ..schema import FILTER_METHOD, SIMILARITY_METHOD
+from ..session import ensure_checkpoint_dir
 from .ordering import number_rows
 
 CLICK_KEY = ["show_id", "title", "action_type", "interaction_time"]
@@ -178,3 +179,54 @@ def approx_daily_distinct_titles(clicks: DataFrame, rsd: float = 0.01) -> DataFr
         .agg(F.approx_count_distinct("show_id", rsd).alias("estimate"))
         .withColumn("estimate", F.col("estimate").cast("long"))
     )
+
+
+# Upper bounds of the lateness buckets, in seconds, with their labels.
+LATENESS_BUCKETS = [(3600, "under 1 hour"), (86_400, "1 hour to 1 day"), (604_800, "1 day to 1 week")]
+
+
+def click_lateness(clicks: DataFrame) -> DataFrame:
+    """Each click with ``lateness_s``: how far its time lies before the latest time
+    logged earlier (by interaction_id), in seconds; 0 when it is not late.
+
+    The running maximum over arrival order is computed without a single-task window:
+    rows are range-partitioned by id and checkpointed, each partition takes its own
+    running maximum, and the maxima of earlier partitions (one row per partition)
+    are folded in.
+    """
+    ensure_checkpoint_dir(clicks.sparkSession)
+    ordered = (
+        clicks.select("interaction_id", "interaction_time")
+        .repartitionByRange("interaction_id")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    inside = Window.partitionBy("_part").orderBy("interaction_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_prev", F.max("interaction_time").over(inside))
+    part_max = ordered.groupBy("_part").agg(F.max("interaction_time").alias("_pmax"))
+    earlier = part_max.withColumn(
+        "_before", F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_part", "_before")
+    prev = F.greatest(F.col("_prev"), F.col("_before"))
+    lateness = F.greatest(F.lit(0.0), F.unix_micros(prev).cast("double") - F.unix_micros("interaction_time")) / 1e6
+    return local.join(F.broadcast(earlier), "_part").select(
+        "interaction_id", "interaction_time", F.coalesce(lateness, F.lit(0.0)).alias("lateness_s")
+    )
+
+
+def late_click_profile(clicks: DataFrame) -> DataFrame:
+    """How late late clicks are: per lateness bucket, the number of late clicks,
+    their share of all clicks, and the median and largest lateness in seconds."""
+    late = click_lateness(clicks)
+    bucket = F.lit("over 1 week")
+    for bound, label in reversed(LATENESS_BUCKETS):
+        bucket = F.when(F.col("lateness_s") < bound, F.lit(label)).otherwise(bucket)
+    total = clicks.agg(F.count(F.lit(1)).alias("_n"))
+    per_bucket = late.where(F.col("lateness_s") > 0).groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("late_clicks"),
+        F.percentile_approx("lateness_s", 0.5).alias("median_s"),
+        F.max("lateness_s").alias("max_s"),
+    )
+    return per_bucket.crossJoin(F.broadcast(total)).select(
+        "bucket", "late_clicks", (F.col("late_clicks") / F.col("_n") * 100).alias("pct_of_clicks"), "median_s", "max_s"
+    )

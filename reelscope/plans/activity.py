@@ -129,3 +129,9 @@ def approx_top_viewed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.approx_daily_distinct_titles(_clicks(spark, data_dir))
+
+
+def late_click_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the view log's late clicks are, by lateness bucket: sizing for
+    stream state and watermarks."""
+    return act.late_click_profile(_clicks(spark, data_dir))

@@ -234,3 +234,18 @@ TITLE_DETAILS_SQL = _best_sql(
 NORMALIZE_QUESTIONS_SQL = f"""
 SELECT question_id, regexp_replace(lower(replace(question, 'İ', 'i̇')), '^{WS}+|{WS}+$', '', 'g') AS q FROM assistant_questions
 """
+
+
+def assistant_intent_mix(spark: SparkSession, data_dir: str, seed: str = "reelscope") -> DataFrame:
+    """Per UTC day, how many questions each assistant rule answered and its share
+    of the day's questions: which rules carry the assistant and which fall through."""
+    from ..functions.values import utc_date
+
+    questions = _questions(spark, data_dir)
+    answered = qs.answer_questions(questions, read_titles(spark, data_dir), seed=seed).select("question_id", "intent").distinct()
+    days = questions.select("question_id", utc_date("asked_at").alias("day"))
+    per_day = days.join(answered, "question_id").groupBy("day", "intent").agg(F.count(F.lit(1)).alias("questions"))
+    totals = days.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
+    return per_day.join(totals, "day").select(
+        "day", "intent", "questions", (F.col("questions") / F.col("_total") * 100).alias("share")
+    )
