@@ -82,7 +82,10 @@ def recommendation_conversion(searches: DataFrame, clicks: DataFrame) -> DataFra
         F.count_if(action == "view_ml_rec").alias("ml_clicks"),
     )
     both = s.join(c, "day", "full_outer")
-    z = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
+
+    def z(name: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast("long")
+
     out = both.select(
         "day", z("filter_searches").alias("filter_searches"), z("ml_searches").alias("ml_searches"),
         z("filter_clicks").alias("filter_clicks"), z("ml_clicks").alias("ml_clicks"),

@@ -15,7 +15,10 @@ def yearly_growth(df: DataFrame, year_col: str = "year_added", base: int = 2015)
     counts = df.where(F.col(year_col).isNotNull()).groupBy(F.col(year_col).alias("year")).agg(F.count(F.lit(1)).alias("count"))
     prev = counts.select((F.col("year") + 1).alias("year"), F.col("count").alias("_prev"))
     base_count = counts.where(F.col("year") == base).agg(F.max("count").alias("_base"))
-    growth = lambda ref: F.try_divide((F.col("count") - F.col(ref)).cast("double"), F.col(ref)) * 100
+
+    def growth(ref: str):
+        return F.try_divide((F.col("count") - F.col(ref)).cast("double"), F.col(ref)) * 100
+
     return (
         counts.join(prev, "year", "left")
         .crossJoin(F.broadcast(base_count))
