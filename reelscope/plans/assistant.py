@@ -10,6 +10,8 @@ from ..functions.text import WS, heading_case, normalize_text
 from ..functions.values import first_top_number, thousands, time_label
 from ..operators import questions as qs
 from ..operators import search as se
+from ..operators.ordering import spread
+from ..session import ensure_checkpoint_dir
 from ..sources.catalog import read_table, read_titles
 
 
@@ -94,8 +96,12 @@ def collect_answers(spark: SparkSession, data_dir: str, seed: str = "reelscope")
 
 def best_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question read as a title, resolved to the shortest catalog title containing it."""
-    questions = _questions(spark, data_dir).select("question_id", normalize_text("question", collapse=True).alias("term"))
-    questions = questions.where(F.col("term").isNotNull() & (F.col("term") != ""))
+    ensure_checkpoint_dir(spark)
+    # The terms feed several joins; normalise them once and cut the lineage.
+    questions = spread(_questions(spark, data_dir)).select(
+        "question_id", normalize_text("question", collapse=True).alias("term")
+    )
+    questions = questions.where(F.col("term").isNotNull() & (F.col("term") != "")).checkpoint()
     best = se.best_matches(questions.select("term"), read_titles(spark, data_dir))
     return questions.join(best, "term").select("question_id", "term", "show_id", "title")
 
