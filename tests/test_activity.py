@@ -76,3 +76,16 @@ def test_daily_distinct_within_error(spark, sf):
     errs = [abs(got[k] - v) / max(v, 1) for k, v in exact.items()]
     assert max(errs) <= 0.15
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_approx_distinct_counts_within_error(spark, sf):
+    from reelscope.plans.catalog import approx_distinct_counts
+
+    d = scale_dir(sf)
+    con = duck(d)
+    got = {r.column_name: r.estimate for r in approx_distinct_counts(spark, d).collect()}
+    assert set(got) == {"interaction_id", "show_id", "title", "action_type", "interaction_time"}
+    for col, est in got.items():
+        exact = con.execute(f"SELECT count(DISTINCT {col}) FROM user_interactions").fetchone()[0]
+        assert est >= 0 and abs(est - exact) <= 0.05 * exact
