@@ -107,7 +107,12 @@ def browse_genre(df: DataFrame, genre: str, k: int = 5) -> DataFrame:
 def best_matches(terms: DataFrame, catalog: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """For each distinct ``term``, the best title match: (term, show_id, title, *extra)."""
     cols = ["title", *[c for c in extra if c not in ("title", "show_id")]]
-    matches = like_matches(terms, catalog, "title", cols)
+    return best_of(like_matches(terms, catalog, "title", cols), cols)
+
+
+def best_of(matches: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The match with the shortest title per term (ties by show_id) from
+    (term, show_id, title, ...) rows."""
     best = matches.groupBy("term").agg(
         F.min_by(
             F.struct("show_id", *cols),
