@@ -53,19 +53,23 @@ def value_shares(df: DataFrame, col: str = "type") -> DataFrame:
     )
 
 
+def cross_counts(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Count of every (row value, column value) pair of non-null values that occur
+    in the table, zero where a pair never occurs together."""
+    clean = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    counts = clean.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
+    columns = df.where(F.col(col).isNotNull()).select(col).distinct()
+    n_columns = columns.limit(MAX_CROSSTAB_COLUMNS + 1).count()
+    if n_columns > MAX_CROSSTAB_COLUMNS:
+        raise ValueError(f"more than {MAX_CROSSTAB_COLUMNS} values of {col}; refusing a cross-tabulation")
+    rows = df.where(F.col(row).isNotNull()).select(row).distinct()
+    grid = rows.crossJoin(F.broadcast(columns))
+    return grid.join(counts, [row, col], "left").select(row, col, F.coalesce("count", F.lit(0)).alias("count"))
+
+
 def rating_by_type(df: DataFrame) -> DataFrame:
     """Count of every (rating, type) pair of values that occur, zeros included."""
-    clean = df.where(F.col("rating").isNotNull() & F.col("type").isNotNull())
-    counts = clean.groupBy("rating", "type").agg(F.count(F.lit(1)).alias("count"))
-    types = df.where(F.col("type").isNotNull()).select("type").distinct()
-    n_types = types.limit(MAX_CROSSTAB_COLUMNS + 1).count()
-    if n_types > MAX_CROSSTAB_COLUMNS:
-        raise ValueError(f"more than {MAX_CROSSTAB_COLUMNS} content types; refusing a cross-tabulation")
-    ratings = df.where(F.col("rating").isNotNull()).select("rating").distinct()
-    grid = ratings.crossJoin(F.broadcast(types))
-    return grid.join(counts, ["rating", "type"], "left").select(
-        "rating", "type", F.coalesce("count", F.lit(0)).alias("count")
-    )
+    return cross_counts(df, "rating", "type")
 
 
 def release_trend(filled: DataFrame, since: int = 2000) -> DataFrame:
@@ -88,10 +92,15 @@ def genre_counts(df: DataFrame) -> DataFrame:
     return ranked.select("genre", "count", F.col("rank").cast("int"))
 
 
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct non-null values of ``col`` with their position in code-point order."""
+    values = df.where(F.col(col).isNotNull()).select(col).distinct()
+    ranked = number_rows(values, [F.col(col).asc()])
+    return ranked.select(col, F.col("rank").cast("int"))
+
+
 def distinct_ratings(filled: DataFrame) -> DataFrame:
-    values = filled.where(F.col("rating").isNotNull()).select("rating").distinct()
-    ranked = number_rows(values, [F.col("rating").asc()])
-    return ranked.select("rating", F.col("rank").cast("int"))
+    return distinct_values(filled, "rating")
 
 
 def distinct_genres(df: DataFrame) -> DataFrame:
