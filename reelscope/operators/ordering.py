@@ -87,5 +87,10 @@ def spread(df: DataFrame) -> DataFrame:
     input read from one file would otherwise run that work in a single task.
     Counting partitions plans the scan but runs no job.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # No local SparkContext (Spark Connect): leave partitioning to the server.
+        return df
+    return df.repartition(want) if have < want else df

@@ -36,7 +36,7 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -47,7 +47,20 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/reelscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared root when no folder is set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/reelscope/checkpoints")
+    """Give ``DataFrame.checkpoint`` a folder under the shared root when none is set."""
+    if spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark):
+        return
+    folder = f"{shared_root(spark)}/reelscope/checkpoints"
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except Exception:
+        spark.conf.set("spark.checkpoint.dir", folder)
