@@ -57,10 +57,12 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``DataFrame.checkpoint`` a folder under the shared root when none is set."""
-    if spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark):
+    if _context_checkpoint_dir(spark):
         return
-    folder = f"{shared_root(spark)}/reelscope/checkpoints"
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    folder = named or f"{shared_root(spark)}/reelscope/checkpoints"
     try:
         spark.sparkContext.setCheckpointDir(folder)
     except Exception:
-        spark.conf.set("spark.checkpoint.dir", folder)
+        if not named:
+            spark.conf.set("spark.checkpoint.dir", folder)
