@@ -199,11 +199,34 @@ def dashboard_metrics(selection: DataFrame) -> DataFrame:
         F.min("release_year").alias("_min"),
         F.max("release_year").alias("_max"),
     )
-    genres = selection.select(F.explode(split_list("listed_in", ",")).alias("g"))
-    countries = selection.select(F.explode(split_list("country", ",", exclude=["Unknown"])).alias("c"))
-    pop_genre = _top_piece(genres, "g", "pop_genre")
-    pop_country = _top_piece(countries, "c", "pop_country")
-    modes = column_mode(selection)
+    # Genres, countries, years and ratings as one stream of (kind, value) facts from a
+    # single pass; each kind is counted on its own grain, so lists never multiply.
+    # Years sort by number (the key) while shown as text.
+    def fact(kind: str, value, key):
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), key.alias("key"))
+
+    facts = selection.select(F.explode(F.concat(
+        F.transform(split_list("listed_in", ","), lambda g: fact("genre", g, F.lit(None).cast("string"))),
+        F.transform(split_list("country", ",", exclude=["Unknown"]), lambda c: fact("country", c, F.lit(None).cast("string"))),
+        F.array(
+            fact("year", F.col("release_year").cast("string"), F.lpad(F.col("release_year").cast("string"), 11, "0")),
+            fact("rating", F.col("rating"), F.lit(None).cast("string")),
+        ),
+    )).alias("f")).select("f.kind", "f.value", F.coalesce("f.key", "f.value").alias("key")).where(F.col("value").isNotNull())
+    counts = facts.groupBy("kind", "value", "key").agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.groupBy("kind").agg(
+        F.min_by("value", F.struct((-F.col("_n")).alias("n"), F.col("key").alias("k"))).alias("value")
+    )
+
+    def winner(kind: str):
+        return F.max(F.when(F.col("kind") == kind, F.col("value")))
+
+    modes = best.agg(
+        F.coalesce(winner("genre"), F.lit("N/A")).alias("pop_genre"),
+        F.coalesce(winner("country"), F.lit("N/A")).alias("pop_country"),
+        winner("year").cast("int").alias("popular_year"),
+        F.when(winner("rating").isin("Unknown", ""), F.lit("N/A")).otherwise(winner("rating")).alias("popular_rating"),
+    )
     newest = top_k(
         selection, [F.col("release_year").desc_nulls_last(), F.col("show_id").asc()], 5, "_r"
     ).agg(
@@ -218,12 +241,13 @@ def dashboard_metrics(selection: DataFrame) -> DataFrame:
         ).alias("newest")
     )
     top4 = top_k(
-        genres.groupBy("g").agg(F.count(F.lit(1)).alias("_n")), [F.col("_n").desc(), F.col("g").asc()], 4, "_r"
+        counts.where(F.col("kind") == "genre").select(F.col("value").alias("g"), "_n"),
+        [F.col("_n").desc(), F.col("g").asc()], 4, "_r",
     ).agg(F.array_sort(F.collect_list(F.struct("_r", "g"))).alias("_top")).select(
         F.transform("_top", lambda s: s["g"]).alias("top_genres")
     )
     movie_pct = F.coalesce(pct_half_even(F.col("movie_count"), F.col("count")), F.lit(0))
-    record = base.crossJoin(pop_genre).crossJoin(pop_country).crossJoin(modes).crossJoin(newest).crossJoin(top4)
+    record = base.crossJoin(modes).crossJoin(newest).crossJoin(top4)
     return record.select(
         "count",
         "pop_genre",

@@ -57,3 +57,44 @@ def test_sorted_titles_positions(spark):
     want = duck(d).execute(C.SORTED_TITLES_SQL + " ORDER BY position").fetchall()
     assert [g[1] for g in got] == list(range(1, len(got) + 1))
     assert [g[0] for g in got] == [w[0] for w in want]
+
+
+def _py_metrics(rows):
+    """The dashboard record computed in plain Python from filled catalog rows."""
+    from collections import Counter
+
+    def top(counter, key=lambda v: v):
+        return min(counter.items(), key=lambda kv: (-kv[1], key(kv[0])))[0] if counter else None
+
+    genres = Counter(g.strip() for r in rows if r["listed_in"] for g in r["listed_in"].split(",") if g.strip())
+    countries = Counter(c.strip() for r in rows if r["country"] for c in r["country"].split(",")
+                        if c.strip() and c.strip() != "Unknown")
+    years = Counter(r["release_year"] for r in rows if r["release_year"] is not None)
+    ratings = Counter(r["rating"] for r in rows if r["rating"] is not None)
+    rating = top(ratings)
+    newest = sorted(rows, key=lambda r: (r["release_year"] is None, -(r["release_year"] or 0), r["show_id"]))[:5]
+    return {
+        "count": len(rows),
+        "pop_genre": top(genres) or "N/A",
+        "pop_country": top(countries) or "N/A",
+        "pop_year": top(years),
+        "pop_rating": "N/A" if rating in (None, "Unknown", "") else rating,
+        "newest": [r["title"] for r in newest],
+        "top_genres": [g for g, _ in sorted(genres.items(), key=lambda kv: (-kv[1], kv[0]))[:4]],
+    }
+
+
+@pytest.mark.parametrize("facets", [{}, {"country": "India"}, {"genre": "dramas", "type": "Movie"}, {"rating": "nope"}])
+def test_dashboard_metrics_match_python(spark, facets):
+    from reelscope.operators.aggregates import dashboard_metrics
+    from reelscope.operators.cleaning import fill_defaults
+    from reelscope.operators.filters import dashboard_filter
+    from reelscope.sources.catalog import read_titles
+
+    selection = dashboard_filter(fill_defaults(read_titles(spark, scale_dir("odd"))), **facets)
+    want = _py_metrics([r.asDict() for r in selection.collect()])
+    got = dashboard_metrics(selection).first()
+    assert {k: got[k] for k in ("count", "pop_genre", "pop_country", "pop_year", "pop_rating", "top_genres")} == {
+        k: want[k] for k in ("count", "pop_genre", "pop_country", "pop_year", "pop_rating", "top_genres")
+    }
+    assert [n.title for n in got["newest"]] == want["newest"]
