@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
-from ..functions.values import params_to_json
+from ..functions.values import params_to_json, utc_date
 from ..schema import SEARCH_SCHEMA, VIEW_ACTIONS
 
 
@@ -27,16 +27,31 @@ def _existing(spark: SparkSession, target: str, key: str) -> DataFrame | None:
         return None
 
 
-def append_new(spark: SparkSession, rows: DataFrame, target: str, key: str) -> DataFrame:
-    """Append the rows whose ``key`` is not yet in ``target``; returns the rows added."""
+def append_new(
+    spark: SparkSession, rows: DataFrame, target: str, key: str, day_of: str | None = None
+) -> DataFrame:
+    """Append the rows whose ``key`` is not yet in ``target``; returns the rows added.
+
+    With ``day_of`` (a timestamp column) the table is partitioned by its UTC date in
+    a ``day`` column, so readers of a date range only open that range's files.
+    """
     rows = rows.dropDuplicates([key])
     existing = _existing(spark, target, key)
     if existing is not None:
         rows = rows.join(existing, key, "left_anti")
-    rows.write.mode("append").parquet(target)
+    writer = rows.withColumn("day", utc_date(day_of)).write if day_of else rows.write
+    if day_of:
+        writer = writer.partitionBy("day")
+    writer.mode("append").parquet(target)
     return rows
 
 
+def read_log(spark: SparkSession, target: str) -> DataFrame:
+    """A log table as written, without its partition column."""
+    df = spark.read.parquet(target)
+    return df.drop("day") if "day" in df.columns else df
+
+
 def validate_interactions(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected): actions trimmed and lower-cased, a missing action is a
     plain view; rows need a show_id and a known action. A missing time becomes now."""
@@ -62,8 +77,8 @@ def log_interactions(spark: SparkSession, clicks: DataFrame, target: str, quaran
     ``quarantine``; both keyed by interaction_id. Returns the target as read back."""
     accepted, rejected = validate_interactions(clicks)
     append_new(spark, rejected, quarantine, "interaction_id")
-    append_new(spark, accepted, target, "interaction_id")
-    return spark.read.parquet(target)
+    append_new(spark, accepted, target, "interaction_id", day_of="interaction_time")
+    return read_log(spark, target)
 
 
 def validate_searches(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,8 +96,8 @@ def validate_searches(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def log_searches(spark: SparkSession, searches: DataFrame, target: str, quarantine: str) -> DataFrame:
     accepted, rejected = validate_searches(searches)
     append_new(spark, rejected, quarantine, "log_id")
-    append_new(spark, accepted, target, "log_id")
-    return spark.read.parquet(target)
+    append_new(spark, accepted, target, "log_id", day_of="search_time")
+    return read_log(spark, target)
 
 
 def append_search(spark: SparkSession, target: str, method: str, params: dict, results: int) -> None:

@@ -15,6 +15,8 @@ TABLES = {
     "recommendation_logs": SEARCH_SCHEMA,
 }
 
+LOG_TABLES = ("user_interactions", "recommendation_logs")
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -27,8 +29,13 @@ def ensure_tables(spark: SparkSession, database: str, location: str) -> list[str
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
     names = []
     for name, schema in TABLES.items():
+        # The logs are partitioned by UTC day, as the log writers lay them out.
+        partitioned = name in LOG_TABLES
+        columns = schema.toDDL() + (", day DATE" if partitioned else "")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({schema.toDDL()}) USING parquet LOCATION '{root}/{name}'"
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+            + ("PARTITIONED BY (day) " if partitioned else "")
+            + f"LOCATION '{root}/{name}'"
         )
         names.append(f"{database}.{name}")
     return names

@@ -16,8 +16,13 @@ def test_ensure_tables_is_idempotent(spark, scratch_dir):
     assert spark.table("catalog_test.user_interactions").count() == 0
     clicks = read_table(spark, scale_dir("sf0.001"), "user_interactions")
     log_interactions(spark, clicks, os.path.join(scratch_dir, "db", "user_interactions"), os.path.join(scratch_dir, "q"))
-    spark.catalog.refreshTable("catalog_test.user_interactions")
-    assert spark.table("catalog_test.user_interactions").count() > 0
+    spark.catalog.recoverPartitions("catalog_test.user_interactions")
+    table = spark.table("catalog_test.user_interactions")
+    assert table.count() == clicks.where("show_id IS NOT NULL").count() - clicks.where(
+        "show_id IS NOT NULL AND coalesce(lower(trim(action_type)), 'view') NOT IN ('view', 'view_filter_rec', 'view_ml_rec')"
+    ).count()
+    day = table.select("day").first()["day"]
+    assert table.where(table.day == day).count() > 0
 
 
 def test_token_count_rules(spark):
