@@ -58,7 +58,7 @@ def stream_activity_log(spark: SparkSession, data_dir: str, checkpoint: str | No
         spark, data_dir, checkpoint, target, f"{target}_quarantine", max_files_per_trigger=max_files_per_trigger,
         file_glob=table_file("user_interactions"),
     ).awaitTermination()
-    return spark.read.parquet(target).drop("batch_id")
+    return spark.read.parquet(target).drop("batch_id", "day")
 
 
 def live_kpis(spark: SparkSession, data_dir: str, checkpoint: str | None = None, target: str | None = None,

@@ -40,13 +40,17 @@ def read_stream(
     return reader.parquet(source)
 
 
-def _batch_writer(target: str):
+def _batch_writer(target: str, day_of: str | None = None):
+    """Write one micro-batch into its own ``batch_id`` partition (and, with
+    ``day_of``, UTC ``day`` partitions below it); a replayed batch overwrites
+    exactly the partitions it wrote before."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(target)
-        )
+        out = batch.withColumn("batch_id", F.lit(batch_id))
+        columns = ["batch_id"]
+        if day_of:
+            out = out.withColumn("day", utc_date(day_of))
+            columns.append("day")
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(target)
     return write
 
 
@@ -102,7 +106,7 @@ def stream_activity_log(
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = validate_interactions(batch)
         _batch_writer(quarantine)(rejected, batch_id)
-        _batch_writer(target)(accepted, batch_id)
+        _batch_writer(target, day_of="interaction_time")(accepted, batch_id)
 
     writer = clicks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -142,7 +142,7 @@ def test_activity_log_stream_restarts_without_duplicates(spark, scratch_dir):
                 os.link(os.path.join(part, f), os.path.join(landing, f"{i}-{f}"))
         st.stream_activity_log(spark, landing, ckpt, target, target + "_q").awaitTermination()
         st.stream_activity_log(spark, landing, ckpt, target, target + "_q").awaitTermination()
-    got = spark.read.parquet(target).drop("batch_id")
+    got = spark.read.parquet(target).drop("batch_id", "day")
     assert_same(got, duck(scale_dir("sf0.01")), I.LOG_INTERACTIONS_SQL)
 
 
