@@ -87,6 +87,7 @@ def genre_pieces(df: DataFrame, col: str = "listed_in") -> DataFrame:
 
 
 def genre_counts(df: DataFrame) -> DataFrame:
+    """Occurrences of every genre, ranked by count then genre."""
     counts = genre_pieces(df).groupBy("genre").agg(F.count(F.lit(1)).alias("count"))
     ranked = number_rows(counts, [F.col("count").desc(), F.col("genre").asc()])
     return ranked.select("genre", "count", F.col("rank").cast("int"))
@@ -100,6 +101,7 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 
 
 def distinct_ratings(filled: DataFrame) -> DataFrame:
+    """Distinct ratings with their position in code-point order."""
     return distinct_values(filled, "rating")
 
 
@@ -117,6 +119,7 @@ def _mode(df: DataFrame, col: str, alias: str) -> DataFrame:
 
 
 def column_mode(filled: DataFrame) -> DataFrame:
+    """Most frequent release year and rating, smallest on ties; a winning placeholder rating is 'N/A'."""
     year = _mode(filled, "release_year", "popular_year")
     rating = _mode(filled, "rating", "_rating").select(
         F.when(F.col("_rating").isin("Unknown", ""), F.lit("N/A")).otherwise(F.col("_rating")).alias("popular_rating")
@@ -129,6 +132,7 @@ def _year_range(min_c, max_c):
 
 
 def year_stats(filled: DataFrame) -> DataFrame:
+    """Mean release year (half to even), minimum, maximum and a printable range."""
     agg = filled.agg(F.avg("release_year").alias("_avg"), F.min("release_year").alias("min_year"), F.max("release_year").alias("max_year"))
     return agg.select(
         F.bround("_avg", 0).cast("int").alias("avg_year"),
@@ -139,6 +143,7 @@ def year_stats(filled: DataFrame) -> DataFrame:
 
 
 def type_split(filled: DataFrame) -> DataFrame:
+    """Movie and TV show counts, the movie share rounded half to even and the show share its complement."""
     agg = filled.agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("type") == "Movie").alias("movies"),
@@ -169,6 +174,7 @@ def facet_predicate(genre=None, type=None, country=None, rating=None):
 
 
 def match_share(filled: DataFrame, genre=None, type=None, country=None, rating=None) -> DataFrame:
+    """Rows passing the facets, all rows, and the percentage to one decimal."""
     agg = filled.agg(
         F.count_if(facet_predicate(genre, type, country, rating)).alias("matches"),
         F.count(F.lit(1)).alias("total"),

@@ -12,6 +12,7 @@ from .ordering import competition_rank, top_k
 
 
 def yearly_growth(df: DataFrame, year_col: str = "year_added", base: int = 2015) -> DataFrame:
+    """Titles per year with growth on the previous year and on a base year."""
     counts = df.where(F.col(year_col).isNotNull()).groupBy(F.col(year_col).alias("year")).agg(F.count(F.lit(1)).alias("count"))
     prev = counts.select((F.col("year") + 1).alias("year"), F.col("count").alias("_prev"))
     base_count = counts.where(F.col("year") == base).agg(F.max("count").alias("_base"))
@@ -38,16 +39,19 @@ def genre_shares(filled: DataFrame) -> DataFrame:
 
 
 def country_footprint(df: DataFrame) -> DataFrame:
+    """Number of distinct producing countries."""
     pieces = df.select(F.explode(split_list("country", ",", exclude=["Unknown"])).alias("c"))
     return pieces.agg(F.count_distinct("c").alias("countries"))
 
 
 def peak_year_added(df: DataFrame) -> DataFrame:
+    """The year with most additions and its count, earliest on ties."""
     counts = df.where(F.col("year_added").isNotNull()).groupBy("year_added").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, [F.col("count").desc(), F.col("year_added").asc()], 1).select("year_added", "count")
 
 
 def segment_trend(df: DataFrame, year_col: str = "year_added", genre=None, type=None, country="South Korea", rating=None) -> DataFrame:
+    """Per year: all titles, the segment's titles and the segment's share."""
     agg = (
         df.where(F.col(year_col).isNotNull())
         .groupBy(F.col(year_col).alias("year"))

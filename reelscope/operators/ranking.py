@@ -18,6 +18,7 @@ def _count_top(df: DataFrame, col: str, k: int) -> DataFrame:
 
 
 def top_ratings(filled: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent ratings."""
     return _count_top(filled.where(F.col("rating").isNotNull()), "rating", k)
 
 
@@ -30,6 +31,7 @@ def top_countries(filled: DataFrame, k: int = 7) -> DataFrame:
 
 
 def top_genres(df: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent genres."""
     return _count_top(genre_pieces(df), "genre", k)
 
 
@@ -50,11 +52,13 @@ def facet_options(filled: DataFrame, k: int = 15) -> DataFrame:
 
 
 def newest_titles(filled: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` newest titles: release year descending, nulls last, ties by show_id."""
     order = [F.col("release_year").desc_nulls_last(), F.col("show_id").asc()]
     return top_k(filled, order, k).select("show_id", "title", "type", "release_year", "rating", "rank")
 
 
 def sorted_titles(df: DataFrame) -> DataFrame:
+    """Every title with its position in code-point order, nulls last."""
     ranked = number_rows(df.select("title"), [F.col("title").asc_nulls_last()], "position")
     return ranked.select("title", "position")
 

@@ -27,16 +27,19 @@ def _best_order():
 
 
 def clamp(n: int, low: int, high: int) -> int:
+    """``n`` limited to the range [low, high]."""
     return max(low, min(high, n))
 
 
 def trending_shows(df: DataFrame, k: int = 5) -> DataFrame:
+    """TV shows by year added, then release year, newest first."""
     shows = df.where(F.col("type") == "TV Show")
     order = [F.col("year_added").desc_nulls_last(), F.col("release_year").desc_nulls_last(), F.col("show_id").asc()]
     return top_k(shows, order, k).select("show_id", "title", "release_year", "rating", "rank")
 
 
 def top_from_country(df: DataFrame, country: str, k: int = 5) -> DataFrame:
+    """The newest titles whose country matches, at most ten."""
     k = min(k, 10)
     hits = df.where(like_contains("country", country))
     return top_k(hits, newest_order(), k).select("show_id", "title", "type", "release_year", "rating", "rank")
@@ -48,24 +51,29 @@ def best_match(df: DataFrame, term: str) -> DataFrame:
 
 
 def director_of(df: DataFrame, term: str) -> DataFrame:
+    """Title, director, year and type of the best title match."""
     return best_match(df, term).select("show_id", "title", "director", "release_year", "type")
 
 
 def titles_by_director(df: DataFrame, name: str, k: int = 5) -> DataFrame:
+    """The newest titles whose director field matches a name."""
     hits = df.where(like_contains("director", name))
     return top_k(hits, newest_order(), k).select("show_id", "title", "release_year", "type", "rank")
 
 
 def cast_of(df: DataFrame, term: str) -> DataFrame:
+    """Title, shortened cast and year of the best title match."""
     return best_match(df, term).select("show_id", "title", truncate_text("cast_members", 200).alias("cast"), "release_year")
 
 
 def titles_by_actor(df: DataFrame, name: str, k: int = 5) -> DataFrame:
+    """The newest titles whose cast matches a name."""
     hits = df.where(like_contains("cast_members", name))
     return top_k(hits, newest_order(), k).select("show_id", "title", "release_year", "type", "rank")
 
 
 def newest_where(df: DataFrame, n: int, type: str | None = None, genre: str | None = None, country: str | None = None) -> DataFrame:
+    """The newest ``n`` titles under optional type, genre and country conditions."""
     cond = F.lit(True)
     if type is not None:
         cond = cond & F.coalesce(F.col("type") == type, F.lit(False))
@@ -77,16 +85,19 @@ def newest_where(df: DataFrame, n: int, type: str | None = None, genre: str | No
 
 
 def top_n_titles(df: DataFrame, n: int, type: str | None = None, genre: str | None = None, country: str | None = None) -> DataFrame:
+    """The newest ``n`` titles (n clamped to 1-10) under optional conditions."""
     return newest_where(df, clamp(n, 1, 10), type, genre, country).select(
         "show_id", "title", "type", "release_year", "rating", "rank"
     )
 
 
 def release_year_of(df: DataFrame, term: str) -> DataFrame:
+    """Title, year and type of the best title match."""
     return best_match(df, term).select("show_id", "title", "release_year", "type")
 
 
 def detail_columns():
+    """The display columns of a title record, long fields shortened."""
     return [
         "show_id", "title", "type", "release_year", "rating", "director", "country",
         truncate_text("listed_in", 80).alias("genres"),
@@ -96,10 +107,12 @@ def detail_columns():
 
 
 def title_details(df: DataFrame, term: str) -> DataFrame:
+    """The display record of the best title match."""
     return best_match(df, term).select(*detail_columns())
 
 
 def browse_genre(df: DataFrame, genre: str, k: int = 5) -> DataFrame:
+    """The newest titles of a genre, either type."""
     hits = df.where(like_contains("listed_in", genre))
     return top_k(hits, newest_order(), k).select("show_id", "title", "type", "release_year", "rank")
 

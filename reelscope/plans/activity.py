@@ -19,6 +19,7 @@ def _searches(spark, data_dir):
 
 
 def dedupe_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Double-logged clicks collapsed to one row each, with their copy counts."""
     return act.dedupe_interactions(_clicks(spark, data_dir))
 
 
@@ -29,6 +30,7 @@ FROM user_interactions GROUP BY show_id, title, action_type, interaction_time
 
 
 def title_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per title split by where the click came from, with the catalog title."""
     return act.title_view_counts(_clicks(spark, data_dir), read_titles(spark, data_dir))
 
 
@@ -63,6 +65,7 @@ GROUP BY show_id
 
 
 def recommendation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, recommendation searches of each kind against the clicks they led to."""
     return act.recommendation_conversion(_searches(spark, data_dir), _clicks(spark, data_dir))
 
 
@@ -95,6 +98,7 @@ WHERE regexp_full_match(query_parameters,
 
 
 def search_facet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each filter value is chosen in attribute searches."""
     return act.search_facet_usage(_searches(spark, data_dir))
 
 
@@ -108,6 +112,7 @@ SELECT *, (row_number() OVER (PARTITION BY facet ORDER BY searches DESC, value))
 
 
 def popular_seed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles most asked for similar-title recommendations, and whether each resolves."""
     return act.popular_seed_titles(_searches(spark, data_dir), read_titles(spark, data_dir))
 
 
@@ -124,10 +129,12 @@ FROM s LEFT JOIN c ON c.title = s.title
 
 
 def approx_top_viewed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles drawing at least one percent of all clicks, with bounded-error counts."""
     return act.approx_top_viewed_titles(_clicks(spark, data_dir))
 
 
 def approx_daily_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct titles clicked per day."""
     return act.approx_daily_distinct_titles(_clicks(spark, data_dir))
 
 

@@ -20,10 +20,12 @@ def _questions(spark, data_dir):
 
 
 def normalize_questions(spark: SparkSession, data_dir: str, collapse: bool = False) -> DataFrame:
+    """Questions lower-cased and trimmed, optionally with spaces collapsed and '?' removed."""
     return _questions(spark, data_dir).select("question_id", normalize_text("question", collapse).alias("q"))
 
 
 def tag_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre each question mentions, by the assistant's ordered keyword list."""
     return _questions(spark, data_dir).select("question_id", qs.genre_tag(qs.lowered()).alias("genre"))
 
 
@@ -41,6 +43,7 @@ TAG_GENRE_SQL = f"SELECT question_id, {_case_sql(qs.GENRE_KEYWORDS)} AS genre FR
 
 
 def tag_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first listed country each question mentions."""
     return _questions(spark, data_dir).select("question_id", qs.country_tag(qs.lowered()).alias("country"))
 
 
@@ -48,6 +51,7 @@ TAG_COUNTRY_SQL = f"SELECT question_id, {_case_sql([(c, c) for c in qs.COUNTRY_K
 
 
 def tag_content_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each question asks about TV shows, movies or neither."""
     return _questions(spark, data_dir).select("question_id", qs.content_type_tag(qs.lowered()).alias("content_type"))
 
 
@@ -61,10 +65,12 @@ FROM (SELECT question_id, {LOWER_QUESTION_SQL} AS q FROM assistant_questions)
 
 
 def extract_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list length a question asks for ('top 10 ...'), capped at ten."""
     return _questions(spark, data_dir).select("question_id", first_top_number(qs.lowered()).alias("top_n"))
 
 
 def extract_search_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subject of each question after the filler phrases are removed."""
     return _questions(spark, data_dir).select("question_id", qs.search_term(qs.lowered()).alias("term"))
 
 
@@ -83,14 +89,17 @@ FROM assistant_questions
 
 
 def classify_intents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every assistant rule each question triggers, with its priority."""
     return qs.classify_intents(_questions(spark, data_dir))
 
 
 def answer_questions(spark: SparkSession, data_dir: str, seed: str = "reelscope") -> DataFrame:
+    """Every question answered with the rows of the first triggered rule that finds any."""
     return qs.answer_questions(_questions(spark, data_dir), read_titles(spark, data_dir), seed=seed)
 
 
 def collect_answers(spark: SparkSession, data_dir: str, seed: str = "reelscope") -> DataFrame:
+    """Each question's answer rows folded into one numbered text."""
     return qs.collect_answers(answer_questions(spark, data_dir, seed))
 
 
@@ -117,6 +126,7 @@ SELECT question_id, term, show_id, title FROM m WHERE r = 1
 
 
 def format_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printable clock times, length labels and headings of the questions."""
     return _questions(spark, data_dir).select(
         "question_id",
         time_label("asked_at", spark.conf.get("spark.sql.session.timeZone")).alias("time_label"),
@@ -128,6 +138,7 @@ def format_value(spark: SparkSession, data_dir: str) -> DataFrame:
 # Catalog lookups. Default arguments name values every scale of the test catalog holds.
 
 def trending_shows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The most recently added TV shows."""
     return se.trending_shows(read_titles(spark, data_dir), k)
 
 
@@ -146,6 +157,7 @@ SELECT * FROM (SELECT {cols}, (row_number() OVER (ORDER BY release_year DESC NUL
 
 
 def top_from_country(spark: SparkSession, data_dir: str, country: str = "india", k: int = 5) -> DataFrame:
+    """The newest titles produced in a country, at most ten."""
     return se.top_from_country(read_titles(spark, data_dir), country, k)
 
 
@@ -157,6 +169,7 @@ def _best_sql(cols: str, term: str) -> str:
 
 
 def director_of(spark: SparkSession, data_dir: str, term: str = "keepers") -> DataFrame:
+    """Who directed the title best matching a term."""
     return se.director_of(read_titles(spark, data_dir), term)
 
 
@@ -164,6 +177,7 @@ DIRECTOR_OF_SQL = _best_sql("show_id, title, director, release_year, type", "kee
 
 
 def titles_by_director(spark: SparkSession, data_dir: str, name: str = "quimvebe", k: int = 5) -> DataFrame:
+    """The newest titles whose director field contains a name."""
     return se.titles_by_director(read_titles(spark, data_dir), name, k)
 
 
@@ -171,10 +185,12 @@ TITLES_BY_DIRECTOR_SQL = _newest_sql("show_id, title, release_year, type", "dire
 
 
 def cast_of(spark: SparkSession, data_dir: str, term: str = "keepers") -> DataFrame:
+    """The cast, shortened for display, of the title best matching a term."""
     return se.cast_of(read_titles(spark, data_dir), term)
 
 
 def titles_by_actor(spark: SparkSession, data_dir: str, name: str = "thozne lorrathpa", k: int = 5) -> DataFrame:
+    """The newest titles whose cast contains a name."""
     return se.titles_by_actor(read_titles(spark, data_dir), name, k)
 
 
@@ -183,6 +199,7 @@ TITLES_BY_ACTOR_SQL = _newest_sql("show_id, title, release_year, type", "cast_me
 
 def top_n_titles(spark: SparkSession, data_dir: str, n: int = 10, type: str | None = "Movie", genre: str | None = "dramas",
                  country: str | None = None) -> DataFrame:
+    """The newest ``n`` titles under optional type, genre and country conditions."""
     return se.top_n_titles(read_titles(spark, data_dir), n, type, genre, country)
 
 
@@ -190,6 +207,7 @@ TOP_N_TITLES_SQL = _newest_sql("show_id, title, type, release_year, rating", "ty
 
 
 def release_year_of(spark: SparkSession, data_dir: str, term: str = "keepers") -> DataFrame:
+    """The release year of the title best matching a term."""
     return se.release_year_of(read_titles(spark, data_dir), term)
 
 
@@ -197,10 +215,12 @@ RELEASE_YEAR_OF_SQL = _best_sql("show_id, title, release_year, type", "keepers")
 
 
 def title_details(spark: SparkSession, data_dir: str, term: str = "keepers") -> DataFrame:
+    """A display record of the title best matching a term."""
     return se.title_details(read_titles(spark, data_dir), term)
 
 
 def browse_genre(spark: SparkSession, data_dir: str, genre: str = "horror", k: int = 5) -> DataFrame:
+    """The newest titles of a genre."""
     return se.browse_genre(read_titles(spark, data_dir), genre, k)
 
 
@@ -208,11 +228,13 @@ BROWSE_GENRE_SQL = _newest_sql("show_id, title, type, release_year", "listed_in
 
 
 def title_fallback(spark: SparkSession, data_dir: str, terms=("x", "zzzz no such title", "keepers of", "love")) -> DataFrame:
+    """The best title match of the first of several terms that finds one."""
     return se.title_fallback(read_titles(spark, data_dir), list(terms))
 
 
 def random_picks(spark: SparkSession, data_dir: str, genre: str = "Dramas", type: str | None = None, n: int = 3,
                  seed: str = "reelscope") -> DataFrame:
+    """A reproducible random pick of titles from a genre."""
     return se.random_picks(read_titles(spark, data_dir), genre, type, n, seed)
 
 

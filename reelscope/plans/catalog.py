@@ -42,6 +42,7 @@ FROM titles
 
 
 def catalog_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the filled catalog: total, movies, TV shows, truncated shares and mean release year."""
     return agg.catalog_kpis(_filled(spark, data_dir))
 
 
@@ -60,6 +61,7 @@ FROM a
 
 
 def value_counts(spark: SparkSession, data_dir: str, col: str = "rating") -> DataFrame:
+    """Rows per distinct value of a column of the filled catalog (default rating), ranked by count."""
     return agg.value_counts(_filled(spark, data_dir), col)
 
 
@@ -71,6 +73,7 @@ SELECT value, count, (row_number() OVER (ORDER BY count DESC, value ASC))::INT A
 
 
 def value_shares(spark: SparkSession, data_dir: str, col: str = "type") -> DataFrame:
+    """Each value's share of the non-null rows of a raw column (default type), to one decimal."""
     return agg.value_shares(read_titles(spark, data_dir), col)
 
 
@@ -84,6 +87,7 @@ FROM c, t
 
 
 def rating_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings against content types with zero for pairs that never occur."""
     return agg.rating_by_type(read_titles(spark, data_dir))
 
 
@@ -97,6 +101,7 @@ FROM r CROSS JOIN t LEFT JOIN c ON c.rating = r.rating AND c.type = t.type
 
 
 def release_trend(spark: SparkSession, data_dir: str, since: int = 2000) -> DataFrame:
+    """Titles per release year and type from ``since`` on, behind the release-year trend chart."""
     return agg.release_trend(_filled(spark, data_dir), since)
 
 
@@ -108,6 +113,7 @@ WHERE release_year >= 2000 AND type IS NOT NULL GROUP BY 1, 2
 
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genre occurrence of the comma-separated genre lists, ranked."""
     return agg.genre_counts(read_titles(spark, data_dir))
 
 
@@ -124,6 +130,7 @@ SELECT genre, count, (row_number() OVER (ORDER BY count DESC, genre ASC))::INT A
 
 
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct ratings of the filled catalog, offered as a filter choice."""
     return agg.distinct_ratings(_filled(spark, data_dir))
 
 
@@ -134,6 +141,7 @@ SELECT rating, (row_number() OVER (ORDER BY rating))::INT AS rank FROM d
 
 
 def distinct_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct genres as the recommendation page splits them (on ', ', untrimmed)."""
     return agg.distinct_genres(read_titles(spark, data_dir))
 
 
@@ -144,6 +152,7 @@ SELECT genre, (row_number() OVER (ORDER BY genre))::INT AS rank FROM d
 
 
 def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent release year and rating of the filled catalog, smallest on ties."""
     return agg.column_mode(_filled(spark, data_dir))
 
 
@@ -157,6 +166,7 @@ SELECT (SELECT v FROM y ORDER BY n DESC, v ASC LIMIT 1) AS popular_year,
 
 
 def year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean (half to even), minimum and maximum release year with a printable range."""
     return agg.year_stats(_filled(spark, data_dir))
 
 
@@ -169,6 +179,7 @@ FROM a
 
 
 def type_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie and TV show counts, the movie share rounded and the show share its complement."""
     return agg.type_split(_filled(spark, data_dir))
 
 
@@ -182,6 +193,7 @@ FROM a
 
 
 def match_share(spark: SparkSession, data_dir: str, genre=None, type="Movie", country="India", rating=None) -> DataFrame:
+    """How many titles a facet selection matches, of how many, as a percentage."""
     return agg.match_share(_filled(spark, data_dir), genre=genre, type=type, country=country, rating=rating)
 
 
@@ -193,6 +205,7 @@ SELECT matches, total, coalesce(round(matches::DOUBLE / nullif(total, 0) * 100,
 
 
 def dashboard_filter(spark: SparkSession, data_dir: str, genre="Dramas", type=None, country="United States", rating=None) -> DataFrame:
+    """The filled catalog restricted by the dashboard's optional facets."""
     return flt.dashboard_filter(_filled(spark, data_dir), genre=genre, type=type, country=country, rating=rating)
 
 
@@ -203,15 +216,18 @@ WHERE contains(lower(listed_in), 'dramas') AND contains(lower(country), 'united
 
 
 def dashboard_metrics(spark: SparkSession, data_dir: str, genre=None, type=None, country="India", rating=None) -> DataFrame:
+    """The dashboard's one-row metrics record for a facet selection."""
     selection = flt.dashboard_filter(_filled(spark, data_dir), genre=genre, type=type, country=country, rating=rating)
     return agg.dashboard_metrics(selection)
 
 
 def preset_filter(spark: SparkSession, data_dir: str, preset: str = "Horror") -> DataFrame:
+    """The filled catalog under one of the dashboard presets (Movies, TV Shows, India, Horror)."""
     return flt.preset_filter(_filled(spark, data_dir), preset)
 
 
 def count_titles(spark: SparkSession, data_dir: str, type="Movie", country="united states", genre="dramas") -> DataFrame:
+    """Titles under optional type, country and genre conditions, as the assistant counts them."""
     return agg.count_titles(read_titles(spark, data_dir), type=type, country=country, genre=genre)
 
 
@@ -221,6 +237,7 @@ SELECT count_if(type = 'Movie' AND country ILIKE '%united states%' AND listed_in
 
 
 def top_ratings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent ratings of the filled catalog."""
     return rk.top_ratings(_filled(spark, data_dir), k)
 
 
@@ -231,6 +248,7 @@ SELECT * FROM (SELECT rating, count, (row_number() OVER (ORDER BY count DESC, ra
 
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """The ``k`` countries producing most titles, each co-production counting for each country."""
     return rk.top_countries(_filled(spark, data_dir), k)
 
 
@@ -243,6 +261,7 @@ SELECT * FROM (SELECT country, count, (row_number() OVER (ORDER BY count DESC, c
 
 
 def top_genres(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent genres."""
     return rk.top_genres(read_titles(spark, data_dir), k)
 
 
@@ -253,6 +272,7 @@ SELECT * FROM (SELECT genre, count, (row_number() OVER (ORDER BY count DESC, gen
 
 
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's filter choices: top genres, top countries and all ratings by frequency."""
     return rk.facet_options(_filled(spark, data_dir))
 
 
@@ -272,6 +292,7 @@ SELECT * FROM r WHERE facet = 'rating' OR rank <= 15
 
 
 def newest_titles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` newest titles of the filled catalog."""
     return rk.newest_titles(_filled(spark, data_dir), k)
 
 
@@ -284,6 +305,7 @@ SELECT * FROM (
 
 
 def sorted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title in code-point order with its position, for the similar-title picker."""
     return rk.sorted_titles(read_titles(spark, data_dir))
 
 
@@ -293,6 +315,7 @@ SELECT title, (row_number() OVER (ORDER BY title ASC NULLS LAST, show_id))::BIGI
 
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5, from_end: bool = False, key: str = "show_id") -> DataFrame:
+    """The first (or, with ``from_end``, last) ``n`` rows by a sort key, for inspection."""
     return rk.first_rows(read_titles(spark, data_dir), n, from_end, key)
 
 
@@ -302,10 +325,12 @@ SELECT * FROM (SELECT *, (row_number() OVER (ORDER BY show_id))::INT AS rank FRO
 
 
 def last_rows(spark: SparkSession, data_dir: str, n: int = 5, key: str = "release_year") -> DataFrame:
+    """The last ``n`` rows by a sort key, listed in ascending order."""
     return rk.first_rows(read_titles(spark, data_dir), n, True, key)
 
 
 def filter_era(spark: SparkSession, data_dir: str, era: str = "golden") -> DataFrame:
+    """Titles of one release era: new, golden or classic."""
     return flt.filter_era(read_titles(spark, data_dir), era)
 
 
@@ -313,6 +338,7 @@ FILTER_ERA_SQL = "SELECT show_id, title, release_year FROM titles WHERE release_
 
 
 def filter_contains(spark: SparkSession, data_dir: str, col: str = "listed_in", text: str = "dramas", regex: bool = False) -> DataFrame:
+    """Titles whose column contains a text ignoring case, literally or as a regex."""
     return flt.filter_contains(_filled(spark, data_dir), col, text, regex)
 
 
@@ -322,6 +348,7 @@ SELECT show_id, listed_in AS value FROM ({FILLED_TITLES_SQL}) WHERE contains(low
 
 
 def filter_like(spark: SparkSession, data_dir: str, col: str = "title", term: str = "the_k%r", case_sensitive: bool = False) -> DataFrame:
+    """Titles whose column matches a contains-pattern with % and _ as wildcards."""
     return flt.filter_like(read_titles(spark, data_dir), col, term, case_sensitive)
 
 
@@ -329,6 +356,7 @@ FILTER_LIKE_SQL = "SELECT show_id, title AS value FROM titles WHERE title ILIKE
 
 
 def exclude_missing(spark: SparkSession, data_dir: str, col: str = "director") -> DataFrame:
+    """Titles whose column is neither null nor a placeholder such as 'Unknown' or ''."""
     return flt.exclude_missing_values(read_titles(spark, data_dir), col)
 
 
@@ -336,6 +364,7 @@ EXCLUDE_MISSING_SQL = "SELECT show_id, director AS value FROM titles WHERE direc
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete view: titles with no null in any column."""
     return drop_incomplete(read_titles(spark, data_dir))
 
 
@@ -347,6 +376,7 @@ SELECT * FROM titles WHERE show_id IS NOT NULL AND type IS NOT NULL AND title IS
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the catalog, its export and its complete view."""
     titles = read_titles(spark, data_dir)
     return prof.table_shape(spark, {
         "titles": titles,
@@ -363,6 +393,7 @@ UNION ALL SELECT 'titles_complete', (SELECT count(*) FROM ({DROP_INCOMPLETE_SQL}
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the catalog's numeric columns."""
     return prof.describe_numeric(read_titles(spark, data_dir))
 
 
@@ -379,6 +410,7 @@ SELECT 'year_added', count(year_added)::BIGINT, avg(year_added), stddev_samp(yea
 
 
 def duplicate_count(spark: SparkSession, data_dir: str, table: str = "title_exports") -> DataFrame:
+    """Rows of a table (default the export) that repeat an earlier row exactly."""
     return prof.duplicate_count(read_table(spark, data_dir, table))
 
 
@@ -389,10 +421,12 @@ SELECT ((SELECT count(*) FROM title_exports) - (SELECT count(*) FROM (SELECT DIS
 
 
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type, non-null, null and distinct counts of every catalog column."""
     return prof.profile_columns(read_titles(spark, data_dir))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str, year_col: str = "year_added", base: int = 2015) -> DataFrame:
+    """Titles per year with growth over the previous year and over a base year."""
     return hl.yearly_growth(read_titles(spark, data_dir), year_col, base)
 
 
@@ -406,6 +440,7 @@ FROM c LEFT JOIN c p ON p.year = c.year - 1 CROSS JOIN b
 
 
 def genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's share of all titles and its rank."""
     return hl.genre_shares(_filled(spark, data_dir))
 
 
@@ -420,6 +455,7 @@ SELECT genre, titles, titles::DOUBLE / (SELECT count(*) FROM titles) * 100 AS sh
 
 
 def country_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct countries produce catalog titles."""
     return hl.country_footprint(read_titles(spark, data_dir))
 
 
@@ -431,6 +467,7 @@ WHERE c <> '' AND c <> 'Unknown'
 
 
 def peak_year_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which most titles were added, with its count."""
     return hl.peak_year_added(read_titles(spark, data_dir))
 
 
@@ -441,6 +478,7 @@ GROUP BY 1 ORDER BY count DESC, year_added ASC LIMIT 1
 
 
 def segment_trend(spark: SparkSession, data_dir: str, country: str = "South Korea", year_col: str = "year_added") -> DataFrame:
+    """A segment's count and share of the titles added each year (default South Korea)."""
     return hl.segment_trend(read_titles(spark, data_dir), year_col=year_col, country=country)
 
 
@@ -452,6 +490,7 @@ FROM titles WHERE year_added IS NOT NULL GROUP BY 1
 
 
 def truncate_text(spark: SparkSession, data_dir: str, col: str = "description", limit: int = 140) -> DataFrame:
+    """Descriptions shortened for display, with 'N/A' for missing text."""
     return read_titles(spark, data_dir).select("show_id", fn.truncate_text(col, limit).alias("short"))
 
 
@@ -469,6 +508,7 @@ FROM titles
 
 
 def short_label(spark: SparkSession, data_dir: str, n: int = 18) -> DataFrame:
+    """Chart labels: titles cut to ``n`` characters plus an ellipsis."""
     return read_titles(spark, data_dir).select("show_id", fn.short_label("title", n).alias("label"))
 
 
@@ -476,11 +516,13 @@ SHORT_LABEL_SQL = "SELECT show_id, CASE WHEN length(title) > 18 THEN substr(titl
 
 
 def parse_date_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text date_added as a date with its day, month and year."""
     d = fn.parse_date("date_added")
     return read_titles(spark, data_dir).select("show_id", d.alias("added_date"), *fn.date_parts(d))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values of every column of the view log."""
     return prof.approx_distinct_counts(read_table(spark, data_dir, "user_interactions"))
 
 

@@ -79,6 +79,7 @@ WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.show_id = t.show_id)
 
 
 def catalog_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the newest export line of each title changes against the catalog."""
     return export_diff(read_titles(spark, data_dir), read_table(spark, data_dir, "title_exports"))
 
 

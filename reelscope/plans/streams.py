@@ -22,6 +22,7 @@ def _folders(spark, name, checkpoint, target):
 
 def interaction_counts_windowed(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                                 target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly clicks per action, kept current from the view log read as a stream."""
     checkpoint, target = _folders(spark, "hourly_clicks", checkpoint, target)
     st.hourly_click_counts(spark, data_dir, checkpoint, target, max_files_per_trigger=max_files_per_trigger,
                            file_glob=table_file("user_interactions")).awaitTermination()
@@ -38,6 +39,7 @@ FROM user_interactions GROUP BY 1, 2, 3
 
 def search_counts_stream(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                          target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily searches per method, zero-result counts and mean results, from a stream."""
     checkpoint, target = _folders(spark, "daily_searches", checkpoint, target)
     st.daily_search_counts(spark, data_dir, checkpoint, target, max_files_per_trigger=max_files_per_trigger,
                            file_glob=table_file("recommendation_logs")).awaitTermination()
@@ -53,6 +55,7 @@ FROM recommendation_logs GROUP BY 1, 2
 
 def stream_activity_log(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                         target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Validated clicks appended from a stream to a checkpointed log folder."""
     checkpoint, target = _folders(spark, "activity_log", checkpoint, target)
     st.stream_activity_log(
         spark, data_dir, checkpoint, target, f"{target}_quarantine", max_files_per_trigger=max_files_per_trigger,
@@ -63,6 +66,7 @@ def stream_activity_log(spark: SparkSession, data_dir: str, checkpoint: str | No
 
 def live_kpis(spark: SparkSession, data_dir: str, checkpoint: str | None = None, target: str | None = None,
               genre=None, type=None, country=None, rating=None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The headline figures kept current while titles arrive as a stream."""
     checkpoint, target = _folders(spark, "live_kpis", checkpoint, target)
     st.live_kpis(spark, data_dir, checkpoint, target, genre, type, country, rating,
                  max_files_per_trigger=max_files_per_trigger, file_glob=table_file("titles")).awaitTermination()

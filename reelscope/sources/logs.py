@@ -94,6 +94,7 @@ def validate_searches(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def log_searches(spark: SparkSession, searches: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Append searches with JSON parameters to ``target``, unreadable ones to ``quarantine``."""
     accepted, rejected = validate_searches(searches)
     append_new(spark, rejected, quarantine, "log_id")
     append_new(spark, accepted, target, "log_id", day_of="search_time")
