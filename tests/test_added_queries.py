@@ -41,3 +41,18 @@ def test_intent_mix_covers_every_question(spark):
         by_day[r.day] = by_day.get(r.day, 0) + r.share
     assert all(abs(v - 100) < 1e-6 for v in by_day.values())
     assert all(isinstance(r.day, dt.date) for r in rows)
+
+
+def test_similarity_histogram_counts_every_title(spark, scratch_dir):
+    from reelscope.plans.similarity import similar_titles_batch, title_similarity_histogram
+
+    d = scale_dir("sf0.001")
+    rows = title_similarity_histogram(spark, d, out_dir=scratch_dir + "/h").collect()
+    n = duck(d).execute("SELECT count(*) FROM titles").fetchone()[0]
+    assert sum(r.titles for r in rows) == n
+    from collections import Counter
+    import math
+
+    best = [r.score for r in similar_titles_batch(spark, d, k=1, out_dir=scratch_dir + "/b").collect()]
+    want = Counter(math.floor(s / 0.05) for s in best)
+    assert {round(r.score_from / 0.05): r.titles for r in rows} == dict(want)
