@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import WS, heading_case, normalize_text
-from ..functions.values import first_top_number, thousands, time_label
+from ..functions.values import first_top_number, thousands, time_label, utc_date
 from ..operators import questions as qs
 from ..operators import search as se
 from ..operators.ordering import spread
@@ -267,8 +267,6 @@ SELECT question_id, regexp_replace(lower(replace(question, 'İ', 'i̇')), '^{WS}
 def assistant_intent_mix(spark: SparkSession, data_dir: str, seed: str = "reelscope") -> DataFrame:
     """Per UTC day, how many questions each assistant rule answered and its share
     of the day's questions: which rules carry the assistant and which fall through."""
-    from ..functions.values import utc_date
-
     questions = _questions(spark, data_dir)
     answered = qs.answer_questions(questions, read_titles(spark, data_dir), seed=seed).select("question_id", "intent").distinct()
     days = questions.select("question_id", utc_date("asked_at").alias("day"))
