@@ -7,6 +7,7 @@ code generation with no Python in the data path.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -92,8 +93,6 @@ def split_list(
     ``sep`` is matched literally. ``trim`` removes spaces around each piece,
     ``drop_empty`` removes empty pieces and ``exclude`` removes exact values.
     """
-    import re
-
     arr = F.split(as_col(c), re.escape(sep))
     if trim:
         arr = F.transform(arr, lambda x: F.trim(x))
