@@ -29,46 +29,46 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(lowered, _GAPS), "")
 
 
-def _join_runs(df: DataFrame, left: str, right: str, shift: int, name: str, combine) -> DataFrame:
-    """Add array ``name``: element i combines ``left[i]`` with ``right[i + shift]``."""
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _joined(left: Column, right: Column, shift: int, combine) -> Column:
+    """An array whose element i combines ``left[i]`` with ``right[i + shift]``."""
     size = F.greatest(F.size(right) - shift, F.lit(0))
-    return df.withColumn(name, F.zip_with(F.slice(left, 1, size), F.slice(right, 1 + shift, size), lambda a, b: combine(a, b)))
+    return F.zip_with(F.slice(left, 1, size), F.slice(right, 1 + shift, size), combine)
+
+
+def _hash(a: Column, b: Column) -> Column:
+    return F.xxhash64(a, b)
 
 
-def _with_runs(df: DataFrame, length: int, name: str) -> DataFrame:
-    """Add array ``name`` with the hash of every run of ``length`` words, from array ``w1``
-    of word hashes, by doubling: runs of 1, 2, 4 ... words, joined for the bits of ``length``."""
-    reach, bits = 1, []
-    while reach <= length:
-        if length & reach:
-            bits.append(reach)
-        if 2 * reach <= length and f"w{2 * reach}" not in df.columns:
-            df = _join_runs(df, f"w{reach}", f"w{reach}", reach, f"w{2 * reach}", F.xxhash64)
-        reach *= 2
-    df, done = df.withColumn(name, F.col(f"w{bits[-1]}")), bits[-1]
-    for bit in reversed(bits[:-1]):
-        df, done = _join_runs(df, name, f"w{bit}", done, name, F.xxhash64), done + bit
-    return df
+def _runs(hashes: Column, length: int) -> Column:
+    """Hash of every run of ``length`` words, from the words' hashes: halves are joined."""
+    if length == 1:
+        return hashes
+    half = length // 2
+    if length % 2:
+        return _once(_runs(hashes, length - 1), lambda r: _joined(r, hashes, length - 1, _hash))
+    return _once(_runs(hashes, half), lambda r: _joined(r, r, half, _hash))
 
 
-def _with_fingerprints(df: DataFrame) -> DataFrame:
-    """Add ``prints``: for every window the smallest hash of its ``GRAM``-word runs."""
-    df, held = _with_runs(df, GRAM, "m1"), 1
-    for step in (1, 2, 3):  # minima over 2, 4 and 7 neighbouring runs
-        df = _join_runs(df, f"m{held}", f"m{held}", step, f"m{held + step}", F.least)
-        held += step
-    assert held == WINDOW - GRAM + 1
-    return df.withColumn("prints", F.array_distinct(f"m{held}"))
+def _least(values: Column, window: int) -> Column:
+    """The smallest of every ``window`` neighbouring values, by overlapping halves."""
+    if window == 1:
+        return values
+    half = (window + 1) // 2
+    return _once(_least(values, half), lambda r: _joined(r, r, window - half, lambda a, b: F.least(a, b)))
 
 
-def _hashed(df: DataFrame, text: Column, *keep: Column) -> DataFrame:
-    words = df.select(*keep, word_array(text).alias("words"))
-    return words.withColumn("w1", F.transform("words", lambda w: F.xxhash64(w))).withColumn("n_words", F.size("words")).drop("words")
+def _fingerprints(hashes: Column) -> Column:
+    """For every window the smallest hash of its ``GRAM``-word runs, each value once."""
+    return F.array_distinct(_least(_runs(hashes, GRAM), WINDOW - GRAM + 1))
 
 
-def _lengths(n_words: Column) -> Column:
-    """Length of an item's windows: ``WINDOW``, or the whole of a shorter item."""
-    return F.least(n_words, F.lit(WINDOW))
+def _word_hashes(text: Column) -> Column:
+    return F.transform(word_array(text), lambda w: F.xxhash64(w))
 
 
 def benchmark_hits(
@@ -83,33 +83,28 @@ def benchmark_hits(
     and wordless texts have no words and no hits. Rows equal in id and text are returned
     once. Other columns are ignored.
     """
-    items = _hashed(benchmark, F.col(item_text_col), F.col(item_col).cast("string").alias("item")).where("n_words > 0 and item is not null")
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), _word_hashes(F.col(item_text_col)).alias("words"))
+    items = items.where("size(words) > 0 and item is not null")
     # At most WINDOW values: which short items there are decides what else is looked up.
-    short = sorted(r[0] for r in items.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect())
-    lengths = [*short, WINDOW]
+    short = sorted(r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect())
 
-    def prints(df: DataFrame) -> DataFrame:
-        df, found = _with_fingerprints(df), [F.col("prints")]
-        for length in short:
-            df = _with_runs(df, length, f"r{length}")
-            found.append(F.array_distinct(f"r{length}"))
-        return df.withColumn("prints", F.concat(*found))
+    def prints(hashes: Column) -> Column:
+        return F.concat(_fingerprints(hashes), *(F.array_distinct(_runs(hashes, n)) for n in short))
 
     def windows(df: DataFrame, *keep: str) -> DataFrame:
-        for length in lengths:
-            df = _with_runs(df, length, f"r{length}")
-        runs = F.array(*(F.struct(F.lit(n).alias("length"), F.col(f"r{n}").alias("runs")) for n in lengths))
-        each = df.select(*keep, F.explode(runs).alias("r")).select(*keep, "r.length", F.posexplode("r.runs").alias("at", "run"))
-        return each
+        runs = F.array(*(F.struct(F.lit(n).alias("length"), _runs(F.col("words"), n).alias("runs")) for n in [*short, WINDOW]))
+        return df.select(*keep, F.explode(runs).alias("r")).select(*keep, "r.length", F.posexplode("r.runs").alias("at", "run"))
 
-    item_prints = staged(prints(items).select(F.explode("prints").alias("print")).distinct(), "benchmark-prints")
+    item_prints = staged(items.select(F.explode(prints(F.col("words"))).alias("print")).distinct(), "benchmark-prints")
+    own_length = F.least(F.size("words"), F.lit(WINDOW))
     item_runs = staged(
-        windows(items, "item", "n_words").where(F.col("length") == _lengths(F.col("n_words"))).select("item", "length", "run").distinct(),
+        windows(items.withColumn("own", own_length), "item", "own").where("length = own").select("item", "length", "run").distinct(),
         "benchmark-windows",
     )
 
     key = [F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key")]
-    marked = prints(_hashed(documents, F.col(text_col), *key)).select("id", "text_key", "n_words", F.explode_outer("prints").alias("print"))
+    found = _once(_word_hashes(F.col(text_col)), lambda w: F.struct(F.size(w).alias("n_words"), prints(w).alias("prints")))
+    marked = documents.select(*key, found.alias("f")).select("id", "text_key", "f.n_words", F.explode_outer("f.prints").alias("print"))
     marked = marked.join(broadcast_if_small(item_prints.withColumn("met", F.lit(True))), "print", "left")
     counted = staged(
         marked.groupBy("id", "text_key", "n_words").agg(F.coalesce(F.max("met"), F.lit(False)).alias("met")), "winnowed-documents"
@@ -118,9 +113,8 @@ def benchmark_hits(
     met = staged(counted.where("met").select(F.col("id").alias("met_id"), F.col("text_key").alias("met_key")), "met-documents")
     same = F.col("id").eqNullSafe(F.col("met_id")) & (F.col("text_key") == F.col("met_key"))
     near = documents.select(*key, F.col(text_col).alias("text")).join(broadcast_if_small(met), same, "left_semi")
-    found = windows(_hashed(near, F.col("text"), F.col("id"), F.col("text_key")), "id", "text_key")
-    found = found.join(broadcast_if_small(item_runs), ["length", "run"])
-    spans = found.groupBy("id", "text_key").agg(
+    hits = windows(near.select("id", "text_key", _word_hashes(F.col("text")).alias("words")), "id", "text_key")
+    spans = hits.join(broadcast_if_small(item_runs), ["length", "run"]).groupBy("id", "text_key").agg(
         F.sort_array(F.collect_set(F.struct("at", (F.col("at") + F.col("length")).alias("end")))).alias("spans"),
         F.sort_array(F.collect_set("item")).alias("items"),
     )
