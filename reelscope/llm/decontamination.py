@@ -23,10 +23,14 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z alone. ``lower`` does the same to a text of ASCII only, and faster."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+
+
 def word_array(text: Column) -> Column:
     """Runs of ASCII letters (lower-cased), digits and non-ASCII characters; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
-    return F.array_remove(F.split(lowered, _GAPS), "")
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), _GAPS), "")
 
 
 def _once(value: Column, use) -> Column:
