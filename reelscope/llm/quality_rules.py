@@ -126,7 +126,7 @@ def judge_documents(
 def without(documents: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``documents`` less those whose id is in ``rejected``; rows that share an id go together."""
     gone = staged(rejected.select(F.col(id_col).alias("gone_id")).distinct(), "rejected-documents")
-    return documents.join(broadcast_if_small(gone), F.col(id_col).eqNullSafe(F.col("gone_id")), "left_anti")
+    return documents.join(broadcast_if_small(gone), documents[id_col].eqNullSafe(gone["gone_id"]), "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

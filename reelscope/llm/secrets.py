@@ -113,6 +113,17 @@ def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     return F.when(F.size(live) > 0, cut).otherwise(text)
 
 
+def without_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **kinds) -> DataFrame:
+    """``documents`` with every live secret in their texts replaced by a mark; ``kinds`` go to
+    ``secret_spans``. Widely copied examples stay."""
+    found = secret_spans(documents, id_col, text_col, **kinds)
+    live = staged(found.where(F.exists("spans", lambda s: s["live"])), "live-secrets")
+    same = documents[id_col].eqNullSafe(live["id"]) & (F.xxhash64(documents[text_col]) == live["text_key"])
+    text = F.when(live["spans"].isNotNull(), redact(documents[text_col], live["spans"])).otherwise(documents[text_col])
+    columns = [text.alias(c) if c == text_col else documents[c] for c in documents.columns]
+    return documents.join(broadcast_if_small(live), same, "left").select(*columns)
+
+
 def _is(kind: str):
     return lambda s: s["kind"] == kind
 

@@ -84,7 +84,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 _FEATURES = pa.schema([
-    ("id", pa.int64()), ("n_grams", pa.int64()), ("digest", pa.binary()), ("node", pa.int64()),
+    ("id", pa.int64()), ("text_key", pa.int64()), ("n_grams", pa.int64()), ("digest", pa.binary()), ("node", pa.int64()),
     ("shown", pa.list_(pa.int64())), ("met", pa.list_(pa.int64())),
 ])
 
@@ -107,9 +107,9 @@ def _features(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     met.add(holder)
                 else:
                     shown.append(group)
-            for name, value in zip(_FEATURES.names[1:], (len(grams), digest, node, shown, list(met))):
+            for name, value in zip(_FEATURES.names[2:], (len(grams), digest, node, shown, list(met))):
                 out[name].append(value)
-        return out | {"id": batch["id"]}
+        return out | {"id": batch["id"], "text_key": batch["text_key"]}
 
     return map_batches(documents, rows, _FEATURES)
 
@@ -174,15 +174,15 @@ def similar_documents(
     """Classes of documents linked by ``100 * |A & B| >= percent * |A | B|`` over their sets
     of word ``n``-grams.
 
-    Returns one row per input row: the id, ``n_shingles`` (set size) and ``component_id``,
-    the smallest id reachable through links. A null text, one without words and a row with
+    Returns one row per input row: the id, ``n_shingles`` (set size), ``component_id``, the
+    smallest id reachable through links, and ``text_key``, a hash of the text. A null text, one without words and a row with
     a null id are linked with nothing: their component is their own id. Rows that repeat an
     id count as one document wherever their texts are equal. Other columns are ignored.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
     texts = documents.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"))
-    features = staged(_features(texts, n, percent), "gram-sets")
+    features = staged(_features(texts.withColumn("text_key", F.xxhash64("text")), n, percent), "gram-sets")
     classes = staged(
         features.where("digest is not null and id is not null")
         .groupBy("digest")
@@ -195,5 +195,34 @@ def similar_documents(
     named = classes.drop("node").join(links.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("digest", F.coalesce("component", "id").alias("component_id"))
     return features.join(named, "digest", "left").select(
-        F.col("id").alias(id_col), F.col("n_grams").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        F.col("id").alias(id_col), F.col("n_grams").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"),
+        "text_key",
     )
+
+
+def one_of_each(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80
+) -> DataFrame:
+    """``documents`` with one of each class of similar ones, that with the smallest id.
+
+    Rows equal in id and text stay once. Texts without words and rows with a null id are
+    similar to nothing and all stay.
+    """
+    classes = staged(similar_documents(documents, id_col, text_col, n, percent), "document-classes")
+    named = classes.select(F.col(id_col).alias("id"), "text_key", "component_id", "n_shingles")
+
+    def same(rows: DataFrame):
+        return (documents[id_col].cast("long") == rows["id"]) & (F.xxhash64(text_bytes(documents[text_col])) == rows["text_key"])
+
+    copies = staged(named.where("component_id <> id").select("id", "text_key").distinct(), "document-copies")
+    repeats = named.where("component_id = id and n_shingles > 0").groupBy("id", "text_key").count().where("count > 1")
+    repeats = staged(repeats, "repeated-rows")
+    kept = documents.join(broadcast_if_small(copies), same(copies), "left_anti")
+    once = kept.join(broadcast_if_small(repeats), same(repeats), "left_anti")
+    again = kept.join(broadcast_if_small(repeats), same(repeats), "left_semi")
+    return once.unionByName(again.dropDuplicates([id_col, text_col]))
+
+
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of similar documents it belongs to."""
+    return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
