@@ -3,7 +3,7 @@
 A word's probability sums over all its segmentations into the pieces of an existing
 vocabulary. The vocabulary's own scores give the pieces' first weights; one round of
 expectation-maximisation over the word counts of the training documents fits them to the
-corpus. Each distinct word is scored once, and documents add up the scores of their words:
+corpus. Words of the training documents are pieces too, by their own counts. Each distinct word is scored once, and documents add up the scores of their words:
 the most frequent words by a broadcast table of fixed size, the rest by a shuffled join.
 """
 
@@ -49,6 +49,15 @@ def vocabulary(path: str) -> tuple[list[str], np.ndarray]:
     return [model.id_to_piece(k) for k in plain], np.log(weights / weights.sum())
 
 
+def log10_probability(count: np.ndarray, spelled: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Log10 probability of tokens seen ``count`` times among ``total``, of which ``distinct``
+    differ. A token comes whole, in proportion to its count, or, as often as new ones came
+    up, in pieces: ``spelled`` is the natural log of its lattice probability."""
+    new = math.log(distinct + 1)
+    with np.errstate(divide="ignore"):
+        return (np.logaddexp(np.log(count), new + spelled) - math.log(total + distinct + 1)) / math.log(10)
+
+
 def _fitted(words: DataFrame, pieces: list[str], log_probs: np.ndarray, documents: int) -> tuple[np.ndarray, float]:
     """Piece weights and the end's weight after one round over all training words."""
     schema = pa.schema([("piece", pa.int32()), ("expected", pa.float64())])
@@ -92,7 +101,8 @@ def score_documents(documents: DataFrame, pieces_file: str, id_col: str = "doc_i
     schema = pa.schema([("folded", pa.string()), ("c", pa.int64()), ("log10_p", pa.float64())])
 
     def rows(batch: dict) -> dict:
-        return batch | {"log10_p": Lattice(pieces, log_probs).log_probability(batch["folded"]) / math.log(10)}
+        spelled = Lattice(pieces, log_probs).log_probability(batch["folded"])
+        return batch | {"log10_p": log10_probability(np.array(batch["c"], float), spelled, total, distinct)}
 
     scored = map_batches(folded, rows, schema)
     scored = staged(written.select("word", "n", "folded").join(scored, "folded").select("word", "n", "c", "log10_p"), "scored-words")
@@ -118,7 +128,7 @@ def score_documents(documents: DataFrame, pieces_file: str, id_col: str = "doc_i
         F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), (F.col("k") + 1).alias("n_tokens"),
         (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + math.log10(ends + 0.1) - (F.col("k") + 1) * scale).alias("base_score"),
-        (F.col("score") + end_score / math.log(10)).alias("score"),
+        (F.col("score") + float(log10_probability(ends, end_score, total, distinct))).alias("score"),
     )
 
 
