@@ -121,7 +121,11 @@ def _gatherings(features: DataFrame) -> DataFrame:
     ends = holders.where("a <> b").select("group", "a")
     meets = groups.join(ends, "group").where("a <> node").select("a", F.col("node").alias("b"))
     local = features.select("node", F.explode("met").alias("b")).select(F.col("node").alias("a"), "b")
-    return connected_components(meets.unionByName(local)).withColumnRenamed("component", "gathering")
+    # A set meets others in many groups, mostly the same few: linking those to the smallest of
+    # them, and the set to that one alone, leaves about one edge for each set.
+    met = meets.unionByName(local).groupBy("b").agg(F.collect_set("a").alias("met"))
+    met = met.select(F.array_min("met").alias("a"), F.explode(F.array_union("met", F.array("b"))).alias("b"))
+    return connected_components(met.where("a <> b")).withColumnRenamed("component", "gathering")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
