@@ -45,7 +45,7 @@ def normalize_text(c: Column | str, collapse: bool = False) -> Column:
     """Lower-case and trim; with ``collapse`` also squeeze white space and drop '?'."""
     q = trim_ws(F.lower(as_col(c)))
     if collapse:
-        q = trim_ws(F.replace(collapse_ws(q), F.lit("?"), F.lit("")))
+        q = trim_ws(collapse_ws(F.replace(q, F.lit("?"), F.lit(""))))
     return q
 
 

@@ -27,22 +27,27 @@ def date_parts(d: Column | str) -> list[Column]:
 def decimal_text_to_int(c: Column | str) -> Column:
     """Integer part of a decimal number written as text ('2019', '2019.0', ' 2019');
     empty or unreadable text gives null."""
-    return trim_ws(c).try_cast("decimal(38,6)").try_cast("int")
+    return trim_ws(c).try_cast("decimal(38,18)").try_cast("int")
+
+
+def _scaled_share(part: Column, whole: Column, scale: int) -> Column:
+    """part * scale / whole from whole numbers, so that halves and integers come out exact."""
+    return F.try_divide(part.cast("double") * scale, whole.cast("double"))
 
 
 def pct_truncated(part: Column, whole: Column) -> Column:
     """part / whole * 100, cut toward zero; null when whole is 0."""
-    return F.try_divide(part, whole).cast("double").__mul__(100).cast("int")
+    return _scaled_share(part, whole, 100).cast("int")
 
 
 def pct_half_even(part: Column, whole: Column) -> Column:
     """part / whole * 100 rounded to an integer, exact halves to even."""
-    return F.bround(F.try_divide(part, whole).cast("double") * 100, 0).cast("int")
+    return F.bround(_scaled_share(part, whole, 100), 0).cast("int")
 
 
 def pct_one_decimal(part: Column, whole: Column) -> Column:
     """part / whole * 100 rounded to one decimal, halves away from zero."""
-    return F.round(F.try_divide(part, whole).cast("double") * 100, 1)
+    return F.round(_scaled_share(part, whole, 1000), 0) / 10
 
 
 MICROS_PER_DAY = 86_400_000_000
@@ -100,26 +105,27 @@ def first_top_number(q: Column | str, cap: int = 10) -> Column:
 
 
 # A printed key-value map: {'key': 'value', ...} with single-quoted strings, or
-# double-quoted ones when the text holds a single quote; backslash escapes inside.
-_QUOTED = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+# double-quoted ones when the text holds a single quote. Escaped backslashes and quotes
+# inside are stood in for by control characters before the text is matched.
+_STAND_INS = (("\\\\", "\u0000", "\\"), ("\\'", "\u0001", "'"), ('\\"', "\u0002", '"'))
+_QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
 _PAIR = rf"\s*{_QUOTED}\s*:\s*{_QUOTED}\s*"
 _MAP_TEXT = rf"^\s*\{{(?:{_PAIR}(?:,{_PAIR})*)?\}}\s*$"
 
 
 def _unquote(tok: Column) -> Column:
     inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
-    # Python-style escapes: \\, \', \", \n, \t, \r. A placeholder keeps escaped
-    # backslashes apart from the sequences they precede.
-    s = F.replace(inner, F.lit("\\\\"), F.lit("\u0000"))
-    for esc, ch in (("\\'", "'"), ('\\"', '"'), ("\\n", "\n"), ("\\t", "\t"), ("\\r", "\r")):
-        s = F.replace(s, F.lit(esc), F.lit(ch))
-    return F.replace(s, F.lit("\u0000"), F.lit("\\"))
+    for escape, ch in (("\\n", "\n"), ("\\t", "\t"), ("\\r", "\r"), *((mark, ch) for _, mark, ch in _STAND_INS)):
+        inner = F.replace(inner, F.lit(escape), F.lit(ch))
+    return inner
 
 
 def parse_params(c: Column | str) -> Column:
     """map<string,string> from a printed parameter map; null when the text is null
     or not such a map. Keys keep their order."""
     c = as_col(c)
+    for escape, mark, _ in _STAND_INS:
+        c = F.replace(c, F.lit(escape), F.lit(mark))
     tokens = F.regexp_extract_all(c, F.lit(f"({_QUOTED})"), 1)
     keys = F.transform(F.filter(tokens, lambda _, i: i % 2 == 0), _unquote)
     vals = F.transform(F.filter(tokens, lambda _, i: i % 2 == 1), _unquote)

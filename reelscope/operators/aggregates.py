@@ -11,9 +11,6 @@ from ..functions.text import contains_ci, like_contains, split_list
 from ..functions.values import pct_half_even, pct_one_decimal, pct_truncated
 from .ordering import number_rows, top_k
 
-# Largest number of distinct content types a cross-tabulation accepts.
-MAX_CROSSTAB_COLUMNS = 10_000
-
 
 def catalog_kpis(filled: DataFrame) -> DataFrame:
     """Total, movies, TV shows, their truncated percentages and the truncated mean year."""
@@ -59,11 +56,8 @@ def cross_counts(df: DataFrame, row: str, col: str) -> DataFrame:
     clean = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
     counts = clean.groupBy(row, col).agg(F.count(F.lit(1)).alias("count"))
     columns = df.where(F.col(col).isNotNull()).select(col).distinct()
-    n_columns = columns.limit(MAX_CROSSTAB_COLUMNS + 1).count()
-    if n_columns > MAX_CROSSTAB_COLUMNS:
-        raise ValueError(f"more than {MAX_CROSSTAB_COLUMNS} values of {col}; refusing a cross-tabulation")
     rows = df.where(F.col(row).isNotNull()).select(row).distinct()
-    grid = rows.crossJoin(F.broadcast(columns))
+    grid = rows.crossJoin(columns)
     return grid.join(counts, [row, col], "left").select(row, col, F.coalesce("count", F.lit(0)).alias("count"))
 
 

@@ -116,7 +116,7 @@ def best_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_TITLE_MATCH_SQL = """
-WITH q AS (SELECT question_id, trim(replace(regexp_replace(lower(replace(question, 'İ', 'i̇')), '\\s+', ' ', 'g'), '?', '')) AS term
+WITH q AS (SELECT question_id, trim(regexp_replace(replace(lower(replace(question, 'İ', 'i̇')), '?', ''), '\\s+', ' ', 'g')) AS term
            FROM assistant_questions),
 m AS (SELECT q.question_id, q.term, t.show_id, t.title,
              row_number() OVER (PARTITION BY q.question_id ORDER BY length(t.title), t.show_id) AS r

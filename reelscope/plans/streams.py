@@ -25,7 +25,7 @@ def interaction_counts_windowed(spark: SparkSession, data_dir: str, checkpoint:
     """Hourly clicks per action, kept current from the view log read as a stream."""
     checkpoint, target = _folders(spark, "hourly_clicks", checkpoint, target)
     st.hourly_click_counts(spark, data_dir, checkpoint, target, max_files_per_trigger=max_files_per_trigger,
-                           file_glob=table_file("user_interactions")).awaitTermination()
+                           table=table_file("user_interactions")).awaitTermination()
     return st.latest_rows(spark, target, ["window_start", "action"])
 
 
@@ -42,7 +42,7 @@ def search_counts_stream(spark: SparkSession, data_dir: str, checkpoint: str | N
     """Daily searches per method, zero-result counts and mean results, from a stream."""
     checkpoint, target = _folders(spark, "daily_searches", checkpoint, target)
     st.daily_search_counts(spark, data_dir, checkpoint, target, max_files_per_trigger=max_files_per_trigger,
-                           file_glob=table_file("recommendation_logs")).awaitTermination()
+                           table=table_file("recommendation_logs")).awaitTermination()
     return st.latest_rows(spark, target, ["day", "search_method"])
 
 
@@ -59,7 +59,7 @@ def stream_activity_log(spark: SparkSession, data_dir: str, checkpoint: str | No
     checkpoint, target = _folders(spark, "activity_log", checkpoint, target)
     st.stream_activity_log(
         spark, data_dir, checkpoint, target, f"{target}_quarantine", max_files_per_trigger=max_files_per_trigger,
-        file_glob=table_file("user_interactions"),
+        table=table_file("user_interactions"),
     ).awaitTermination()
     return spark.read.parquet(target).drop("batch_id", "day")
 
@@ -69,5 +69,5 @@ def live_kpis(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
     """The headline figures kept current while titles arrive as a stream."""
     checkpoint, target = _folders(spark, "live_kpis", checkpoint, target)
     st.live_kpis(spark, data_dir, checkpoint, target, genre, type, country, rating,
-                 max_files_per_trigger=max_files_per_trigger, file_glob=table_file("titles")).awaitTermination()
+                 max_files_per_trigger=max_files_per_trigger, table=table_file("titles")).awaitTermination()
     return st.kpis_from_sums(st.latest_rows(spark, target, []))

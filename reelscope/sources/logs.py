@@ -14,10 +14,11 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.text import trim_ws
 from ..functions.values import params_to_json, utc_date
-from ..schema import SEARCH_SCHEMA, VIEW_ACTIONS
+from ..schema import INTERACTION_SCHEMA, SEARCH_SCHEMA, VIEW_ACTIONS
 
 
 def _existing(spark: SparkSession, target: str, key: str) -> DataFrame | None:
@@ -46,10 +47,9 @@ def append_new(
     return rows
 
 
-def read_log(spark: SparkSession, target: str) -> DataFrame:
-    """A log table as written, without its partition column."""
-    df = spark.read.parquet(target)
-    return df.drop("day") if "day" in df.columns else df
+def read_log(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """A log table as written, without its partition column; it may hold no rows yet."""
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def validate_interactions(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +78,7 @@ def log_interactions(spark: SparkSession, clicks: DataFrame, target: str, quaran
     accepted, rejected = validate_interactions(clicks)
     append_new(spark, rejected, quarantine, "interaction_id")
     append_new(spark, accepted, target, "interaction_id", day_of="interaction_time")
-    return read_log(spark, target)
+    return read_log(spark, target, INTERACTION_SCHEMA)
 
 
 def validate_searches(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +98,7 @@ def log_searches(spark: SparkSession, searches: DataFrame, target: str, quaranti
     accepted, rejected = validate_searches(searches)
     append_new(spark, rejected, quarantine, "log_id")
     append_new(spark, accepted, target, "log_id", day_of="search_time")
-    return read_log(spark, target)
+    return read_log(spark, target, SEARCH_SCHEMA)
 
 
 def append_search(spark: SparkSession, target: str, method: str, params: dict, results: int) -> None:
@@ -108,4 +108,5 @@ def append_search(spark: SparkSession, target: str, method: str, params: dict, r
         [(uuid.uuid4().int >> 65, method, json.dumps(params, separators=(",", ":"), ensure_ascii=False), int(results))],
         "log_id bigint, search_method string, query_parameters string, results_count int",
     ).withColumn("search_time", F.current_timestamp())
-    row.select(*SEARCH_SCHEMA.fieldNames()).write.mode("append").parquet(target)
+    row = row.select(*SEARCH_SCHEMA.fieldNames()).withColumn("day", utc_date("search_time"))
+    row.write.mode("append").partitionBy("day").parquet(target)

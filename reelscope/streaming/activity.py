@@ -28,13 +28,14 @@ from ..sources.logs import validate_interactions
 
 
 def read_stream(
-    spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None, table: str | None = None
 ) -> DataFrame:
-    """A Parquet stream of the files in folder ``source`` (only those whose name
-    matches ``file_glob`` when given)."""
+    """A Parquet stream of the files in folder ``source`` or, when ``table`` is given, of
+    that table in it, be it a single file or a folder of part files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if table:
+        # A pattern that matches one name: Spark lists what it finds there, file or folder.
+        source = f"{source.rstrip('/')}/{table[:-1]}[{table[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -69,10 +70,10 @@ def latest_rows(spark: SparkSession, target: str, key: list[str]) -> DataFrame:
 
 def hourly_click_counts(
     spark: SparkSession, source: str, checkpoint: str, target: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None, file_glob: str | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, table: str | None = None,
 ) -> StreamingQuery:
     """Clicks per (UTC hour, normalised action), updated as the view log arrives."""
-    clicks = read_stream(spark, source, INTERACTION_SCHEMA, max_files_per_trigger, file_glob)
+    clicks = read_stream(spark, source, INTERACTION_SCHEMA, max_files_per_trigger, table)
     counts = clicks.groupBy(F.window("interaction_time", "1 hour").alias("w"), normalized_action().alias("action")).agg(
         F.count(F.lit(1)).alias("clicks")
     )
@@ -82,10 +83,10 @@ def hourly_click_counts(
 
 def daily_search_counts(
     spark: SparkSession, source: str, checkpoint: str, target: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None, file_glob: str | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, table: str | None = None,
 ) -> StreamingQuery:
     """Searches per (UTC day, method): count, zero-result count and mean results."""
-    searches = read_stream(spark, source, SEARCH_SCHEMA, max_files_per_trigger, file_glob)
+    searches = read_stream(spark, source, SEARCH_SCHEMA, max_files_per_trigger, table)
     out = searches.groupBy(utc_date("search_time").alias("day"), "search_method").agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if(F.col("results_count") == 0).alias("zero_results"),
@@ -96,12 +97,12 @@ def daily_search_counts(
 
 def stream_activity_log(
     spark: SparkSession, source: str, checkpoint: str, target: str, quarantine: str,
-    available_now: bool = True, max_files_per_trigger: int | None = None, file_glob: str | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, table: str | None = None,
 ) -> StreamingQuery:
     """Validate arriving clicks and append them to ``target`` (rejected ones, with a
     reason, to ``quarantine``). Ids already seen are dropped by keyed streaming
     state, so a click delivered twice is written once."""
-    clicks = read_stream(spark, source, INTERACTION_SCHEMA, max_files_per_trigger, file_glob).dropDuplicates(["interaction_id"])
+    clicks = read_stream(spark, source, INTERACTION_SCHEMA, max_files_per_trigger, table).dropDuplicates(["interaction_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = validate_interactions(batch)
@@ -116,11 +117,11 @@ def stream_activity_log(
 def live_kpis(
     spark: SparkSession, source: str, checkpoint: str, target: str,
     genre=None, type=None, country=None, rating=None,
-    available_now: bool = True, max_files_per_trigger: int | None = None, file_glob: str | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, table: str | None = None,
 ) -> StreamingQuery:
     """Running sums behind the headline figures of the (optionally filtered) filled
     catalog, one row, as titles are appended."""
-    titles = fill_defaults(read_stream(spark, source, CATALOG_SCHEMA, max_files_per_trigger, file_glob))
+    titles = fill_defaults(read_stream(spark, source, CATALOG_SCHEMA, max_files_per_trigger, table))
     sums = titles.where(facet_predicate(genre, type, country, rating)).groupBy().agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("type") == "Movie").alias("movies"),
