@@ -14,19 +14,27 @@ def upsert_catalog(titles: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per show_id of either table: the newest export line replaces the
     catalog row whole (its nulls included); ids only in the catalog keep their row.
     ``source`` says which side won and ``updated_at`` when the winning line was
-    exported. Both sides have one row per id, so the full outer join is skew-free.
+    exported. Where ``titles`` is itself the result of a merge, its rows keep theirs and
+    give way only to lines exported no earlier. Both sides have one row per id, so the
+    full outer join is skew-free.
     """
+    merged_before = "updated_at" in titles.columns
     latest = latest_export_lines(exports).select(
         *[F.col(c).alias(f"e_{c}") for c in CATALOG_COLUMNS], F.col("exported_at").alias("e_exported_at")
     )
-    current = titles.select(*[F.col(c).alias(f"t_{c}") for c in CATALOG_COLUMNS])
+    current = titles.select(
+        *[F.col(c).alias(f"t_{c}") for c in CATALOG_COLUMNS],
+        (F.col("source") if merged_before else F.lit("titles")).alias("t_source"),
+        (F.col("updated_at") if merged_before else F.lit(None).cast("timestamp")).alias("t_updated_at"),
+    )
     joined = current.join(latest, F.col("t_show_id") == F.col("e_show_id"), "full_outer")
-    from_export = F.col("e_show_id").isNotNull()
+    older = F.coalesce(F.col("e_exported_at") < F.col("t_updated_at"), F.lit(False))
+    from_export = F.col("e_show_id").isNotNull() & ~older
     cols = [F.when(from_export, F.col(f"e_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in CATALOG_COLUMNS]
     return joined.select(
         *cols,
-        F.when(from_export, F.lit("export")).otherwise(F.lit("titles")).alias("source"),
-        F.when(from_export, F.col("e_exported_at")).alias("updated_at"),
+        F.when(from_export, F.lit("export")).otherwise(F.col("t_source")).alias("source"),
+        F.when(from_export, F.col("e_exported_at")).otherwise(F.col("t_updated_at")).alias("updated_at"),
     )
 
 

@@ -44,17 +44,14 @@ def _fold_map(keys: DataFrame, key: str = "key") -> DataFrame:
 
 
 def _unigram_groups(words: DataFrame) -> DataFrame:
-    """(key, word, count): lower-cased group key, its display spelling (the most
-    frequent spelling of the key itself, ties smallest) and the folded count."""
+    """(key, word, count): the folded key, the most frequent spelling among all that fold
+    onto it (ties smallest) and their count."""
     spellings = words.groupBy(F.lower("w").alias("key"), F.col("w")).agg(F.count(F.lit(1)).alias("n"))
-    per_key = spellings.groupBy("key").agg(
-        F.sum("n").alias("n"),
+    fold = _fold_map(spellings.select("key").distinct())
+    return spellings.join(fold, "key").groupBy(F.col("folded").alias("key")).agg(
         F.min_by("w", F.struct((-F.col("n")).alias("m"), F.col("w").alias("v"))).alias("word"),
+        F.sum("n").alias("count"),
     )
-    fold = _fold_map(per_key.select("key"))
-    folded = per_key.join(fold, "key").groupBy("folded").agg(F.sum("n").alias("count"))
-    display = per_key.select(F.col("key").alias("folded"), "word")
-    return folded.join(display, "folded").select(F.col("folded").alias("key"), "word", "count")
 
 
 def word_frequencies(complete: DataFrame, col: str, stop=(), k: int = 200) -> DataFrame:
@@ -83,20 +80,15 @@ def word_collocations(complete: DataFrame, col: str, stop=(), threshold: float =
                                F.slice("ws", 2, F.greatest(F.size("ws") - 1, F.lit(0))))).alias("p")
     ).select(F.col("p")["0"].alias("w1"), F.col("p")["1"].alias("w2"))
     pairs = pairs.where(_not_stop(F.col("w1"), stop) & _not_stop(F.col("w2"), stop))
-    pair_counts = pairs.groupBy(F.concat_ws(" ", F.lower("w1"), F.lower("w2")).alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    pair_fold = _fold_map(pair_counts.select("key"))
-    folded_pairs = pair_counts.join(pair_fold, "key").groupBy("folded").agg(F.sum("n").alias("c12"))
-    # The folded pair key splits back into its two lower-cased words at the first
-    # space: words never contain spaces.
-    split = folded_pairs.select(
-        F.substring_index("folded", " ", 1).alias("l1"),
-        F.expr("substring(folded, length(substring_index(folded, ' ', 1)) + 2)").alias("l2"),
-        "c12",
+    pair_counts = pairs.groupBy(F.lower("w1").alias("l1"), F.lower("w2").alias("l2")).agg(F.count(F.lit(1)).alias("n"))
+    folded_pairs = (
+        pair_counts.join(unigram_fold.select(F.col("key").alias("l1"), F.col("folded").alias("f1")), "l1")
+        .join(unigram_fold.select(F.col("key").alias("l2"), F.col("folded").alias("f2")), "l2")
+        .groupBy("f1", "f2").agg(F.sum("n").alias("c12"))
     )
-    g1 = unigram_fold.join(groups.select(F.col("key").alias("folded"), "word", "count"), "folded")
     scored = (
-        split.join(g1.select(F.col("key").alias("l1"), F.col("word").alias("first"), F.col("count").alias("c1")), "l1")
-        .join(g1.select(F.col("key").alias("l2"), F.col("word").alias("second"), F.col("count").alias("c2")), "l2")
+        folded_pairs.join(groups.select(F.col("key").alias("f1"), F.col("word").alias("first"), F.col("count").alias("c1")), "f1")
+        .join(groups.select(F.col("key").alias("f2"), F.col("word").alias("second"), F.col("count").alias("c2")), "f2")
         .crossJoin(F.broadcast(n_words))
     )
     n, c1, c2, c12 = (F.col(x).cast("double") for x in ("n", "c1", "c2", "c12"))

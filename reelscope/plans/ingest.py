@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.catalog_merge import export_diff, upsert_catalog
+from ..operators.catalog_merge import export_diff
 from ..schema import CATALOG_COLUMNS
 from ..session import fresh_dir
 from ..sources import logs
 from ..sources.catalog import ingest_exports, load_catalog, read_table, read_titles, table_path
+from ..sources.merged import merge_into_catalog
 from .catalog import FILLED_TITLES_SQL
 
 
@@ -61,12 +62,12 @@ WHERE rn = 1
 
 
 def upsert_catalog_from_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the newest export line of each title into the catalog and write the
-    merged catalog; merging the same export into the result changes nothing."""
-    merged = upsert_catalog(read_titles(spark, data_dir), read_table(spark, data_dir, "title_exports"))
+    """Merge the newest export line of each title into the merged catalog at ``out_dir``,
+    which starts from the titles table, and return it. Merging the same export again
+    changes nothing."""
     out_dir = out_dir or fresh_dir(spark, "catalog_merged")
-    merged.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    exports = read_table(spark, data_dir, "title_exports")
+    return merge_into_catalog(spark, read_titles(spark, data_dir), exports, out_dir)
 
 
 UPSERT_CATALOG_FROM_EXPORTS_SQL = f"""

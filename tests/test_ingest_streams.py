@@ -43,6 +43,22 @@ def test_fallback_when_titles_missing(spark, scratch_dir):
     assert all(r.rating is not None and r.year_added is not None for r in rows)
 
 
+def test_merges_build_on_each_other(spark, scratch_dir):
+    from reelscope.sources.catalog import read_table, read_titles
+    from reelscope.sources.merged import merge_into_catalog
+
+    d = scale_dir("odd")
+    titles, exports = read_titles(spark, d), read_table(spark, d, "title_exports")
+    middle = exports.selectExpr("percentile_approx(unix_micros(exported_at), 0.5)").first()[0]
+    early, late = (exports.where(f"unix_micros(exported_at) {op} {middle}") for op in ("<=", ">"))
+    path = scratch_dir + "/merged"
+    merge_into_catalog(spark, titles, early, path)
+    both = rows_of_spark(merge_into_catalog(spark, titles, late, path))
+    assert both == rows_of_spark(merge_into_catalog(spark, titles, exports, scratch_dir + "/at_once"))
+    assert both == rows_of_spark(merge_into_catalog(spark, titles, late, path))
+    assert both == rows_of_spark(merge_into_catalog(spark, titles, early, path))
+
+
 def test_upsert_is_idempotent(spark):
     from reelscope.operators.catalog_merge import upsert_catalog
     from reelscope.schema import CATALOG_COLUMNS

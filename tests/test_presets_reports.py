@@ -63,23 +63,37 @@ def test_collocations_match_direct_g2(spark):
     for v in values:
         ws = _words(v)
         unigrams.update(w.lower() for w in ws if w.lower() not in stop)
-        pairs.update(f"{a.lower()} {b.lower()}" for a, b in zip(ws, ws[1:]) if a.lower() not in stop and b.lower() not in stop)
+        pairs.update((a.lower(), b.lower()) for a, b in zip(ws, ws[1:]) if a.lower() not in stop and b.lower() not in stop)
     n = sum(unigrams.values())
     uni_fold = {k: (k[:-1] if k.endswith("s") and not k.endswith("ss") and k[:-1] in unigrams else k) for k in unigrams}
     folded_uni = _fold(unigrams)
-    want = {}
-    for key, c12 in _fold(pairs).items():
-        w1, w2 = key.split(" ", 1)
-        c1, c2 = folded_uni[uni_fold[w1]], folded_uni[uni_fold[w2]]
+    want, folded_pairs = {}, Counter()
+    for (w1, w2), k in pairs.items():
+        folded_pairs[uni_fold[w1], uni_fold[w2]] += k
+    for (w1, w2), c12 in folded_pairs.items():
+        c1, c2 = folded_uni[w1], folded_uni[w2]
         if c1 >= n or c2 >= n:
             continue
         cells = [(c12, c1, c2), (c1 - c12, c1, n - c2), (c2 - c12, n - c1, c2), (n - c1 - c2 + c12, n - c1, n - c2)]
         score = 2 * sum(k * math.log(k * n / (r * c)) for k, r, c in cells if k > 0)
         if score > 30:
-            want[(uni_fold[w1], uni_fold[w2])] = (c12, round(score, 6))
-    got = {(r.first.lower(), r.second.lower()): (r.pair_count, round(r.score, 6))
-           for r in word_collocations(spark, d).collect()}
-    assert got == want and got
+            want[(w1, w2)] = (c12, round(score, 6))
+    rows = word_collocations(spark, d).collect()
+    key = lambda w: uni_fold[w.lower()]
+    got = {(key(r.first), key(r.second)): (r.pair_count, round(r.score, 6)) for r in rows}
+    assert got == want and len(got) == len(rows) > 0
+
+
+def test_words_fold_before_they_pair(spark):
+    from reelscope.operators.wordcloud import word_collocations, word_frequencies
+
+    # Made-up values: plural and singular forms of the same words.
+    values = ["Shows Time"] * 6 + ["Show Time"] * 5 + ["Williams"] * 9 + ["William"]
+    table = spark.createDataFrame([(v,) for v in values], "title string")
+    pairs = [(r.first, r.second, r.pair_count) for r in word_collocations(table, "title", threshold=1).collect()]
+    assert pairs == [("Shows", "Time", 11)]
+    words = {r.word: r["count"] for r in word_frequencies(table, "title").collect()}
+    assert words == {"Shows": 11, "Time": 11, "Williams": 10}
 
 
 def test_reports_write_what_their_jobs_return(spark, scratch_dir):
