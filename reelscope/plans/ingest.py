@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.catalog_merge import export_diff
+from ..operators.hygiene import hygiene_report
 from ..schema import CATALOG_COLUMNS
 from ..session import fresh_dir
 from ..sources import logs
@@ -95,6 +96,11 @@ FROM titles t JOIN l ON l.show_id = t.show_id
 """
 
 
+def catalog_hygiene_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty values per catalog column, in the catalog and in each day's export."""
+    return hygiene_report(read_titles(spark, data_dir), read_table(spark, data_dir, "title_exports"))
+
+
 def log_interactions(spark: SparkSession, data_dir: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Validate the logged clicks and append them to an interaction table (a fresh
     one by default); running it again adds nothing."""
