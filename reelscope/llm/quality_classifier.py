@@ -34,13 +34,16 @@ LABELLERS = {
 # Labellers abstain on texts of fewer words, whose shares say little.
 LEAST_WORDS = 20
 
+# The scorer sees each text with so many average words added: a few words of its own are weak evidence.
+ADDED_WORDS = 3
+
 # The scorer has this many weights and is fitted to at most this many documents, those whose ids hash lowest.
 BUCKETS = 1024
 SAMPLE_DOCUMENTS = 20_000
 
 _SHAPES = [(re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[0-9]+"), b"0")]
-# The first buckets count words equal to the one before, and words without a letter or digit.
-_AGAIN, _LOOSE, _FIRST_SHAPE = 0, 1, 2
+# The first buckets count words equal to the one before, words without a letter or digit, and other words with a symbol.
+_AGAIN, _LOOSE, _SYMBOL, _FIRST_SHAPE = 0, 1, 2, 3
 
 
 class ShapeBuckets(dict):
@@ -55,6 +58,8 @@ class ShapeBuckets(dict):
             shape = run.sub(mark, shape)
         if not re.search(rb"[Aa0]", shape):
             value = _LOOSE
+        elif re.search(rb"[#*$%&|<>]", shape):
+            value = _SYMBOL
         else:
             value = _FIRST_SHAPE + int.from_bytes(shape[-8:], "little") * 2654435761 % 4294967291 % (BUCKETS - _FIRST_SHAPE)
         self[word] = value
@@ -97,14 +102,21 @@ def _described(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_batches(texts, rows, _DESCRIBED)
 
 
-def _matrix(buckets: list[bytes], shares: list[bytes]) -> np.ndarray:
-    """One row of ``BUCKETS`` numbers per document; roots keep rare shapes in sight."""
+def _shares(buckets: list[bytes], shares: list[bytes]) -> np.ndarray:
+    """One row of ``BUCKETS`` shares per document."""
     table = np.zeros((len(buckets), BUCKETS), np.float32)
     for row, b, s in zip(table, buckets, shares):
-        row[np.frombuffer(b, "<u2")] = np.sqrt(np.frombuffer(s, np.float32))
+        row[np.frombuffer(b, "<u2")] = np.frombuffer(s, np.float32)
     return table
 
 
+def _seen(table: np.ndarray, n_words: list[int], average: np.ndarray) -> np.ndarray:
+    """What the scorer sees of texts with these shares: ``ADDED_WORDS`` average words are added
+    to each, and roots keep rare shapes in sight."""
+    own = (np.array(n_words, np.float32) / (np.array(n_words, np.float32) + ADDED_WORDS)).reshape(-1, 1)
+    return np.sqrt(own * table + (1 - own) * average)
+
+
 def votes() -> list[Column]:
     """The vote of each labeller: 1 good, -1 bad, 0 abstains."""
     shares = {f: F.col(a) / F.greatest(F.col(b), F.lit(1)) for f, (a, b) in FEATURES.items()}
@@ -140,7 +152,7 @@ def score_quality(
 
     Returns one row per input row: the id, ``n_words``, ``votes`` (one per labeller),
     ``weak_label`` (the label model's probability) and ``score`` (the linear scorer's). A
-    null or wordless text gets no votes and the score of a text without any feature. Rows
+    null or wordless text gets no votes and the score of an average text. Rows
     with null or repeated ids are scored like any other. Other columns are ignored. The
     label model counts the votes of all documents; the scorer is fitted to at most
     ``sample`` of them.
@@ -152,12 +164,14 @@ def score_quality(
     model = LabelModel(known, np.array([r["n"] for r in patterns], float))
 
     voted = found.where(F.exists("votes", lambda v: v != 0))
-    chosen = voted.orderBy(F.xxhash64("id"), "buckets", "shares").limit(sample).select("votes", "buckets", "shares").toPandas()
+    chosen = voted.orderBy(F.xxhash64("id"), "buckets", "shares").limit(sample).select("n_words", "votes", "buckets", "shares").toPandas()
     target = model.good(np.array(chosen["votes"].tolist(), np.int64).reshape(-1, len(LABELLERS)))
-    weights, bias = fit_scorer(_matrix(list(chosen["buckets"]), list(chosen["shares"])), target)
+    table = _shares(list(chosen["buckets"]), list(chosen["shares"]))
+    average = table.sum(axis=0) / np.float32(max(len(table), 1))
+    weights, bias = fit_scorer(_seen(table, list(chosen["n_words"]), average), target)
 
     def rows(batch: dict) -> dict:
-        scores = _matrix(batch["buckets"], batch["shares"]) @ weights + bias
+        scores = _seen(_shares(batch["buckets"], batch["shares"]), batch["n_words"], average) @ weights + bias
         return {name: batch[name] for name in ("id", "n_words", "votes")} | {"score": 1 / (1 + np.exp(-scores))}
 
     scored = map_batches(found.select("id", "n_words", "votes", "buckets", "shares"), rows, _SCORED)
@@ -168,7 +182,6 @@ def score_quality(
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its quality score and whether it is good enough to keep; texts too
-    short for the labellers are kept."""
+    """Every document with its quality score and whether it is good enough to keep."""
     scored = score_quality(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return scored.select("doc_id", "n_words", "weak_label", "score", ((F.col("score") >= 0.5) | (F.col("n_words") < LEAST_WORDS)).alias("kept"))
+    return scored.select("doc_id", "n_words", "weak_label", "score", (F.col("score") >= 0.5).alias("kept"))

@@ -14,7 +14,7 @@ from helpers import scale_dir
 from reelscope.llm.decision_list import learn_rules
 from reelscope.llm.lattice import WORD_START, Lattice
 from reelscope.llm.likelihood import score_documents
-from reelscope.llm.quality_classifier import LABELLERS, LEAST_WORDS, score_quality
+from reelscope.llm.quality_classifier import LABELLERS, LEAST_WORDS, document_scores, score_quality
 from reelscope.llm.quality_rules import judge_documents
 from reelscope.llm.suffix_automaton import SuffixAutomaton
 from reelscope.llm.weak_labels import LabelModel
@@ -97,7 +97,7 @@ def test_quality_verdicts_agree_with_labels(spark, judge):
     if judge == "rules":
         found = judge_documents(documents, labels.where("doc_id % 2 = 0")).select("doc_id", "kept")
     else:
-        found = score_quality(documents).selectExpr("doc_id", f"score >= 0.5 or n_words < {LEAST_WORDS} as kept")
+        found = score_quality(documents).selectExpr("doc_id", "score >= 0.5 as kept")
     rows = found.join(labels.where("doc_id % 2 = 1"), "doc_id").collect()
     good = [r.kept for r in rows if r.quality == 1]
     bad = [r.kept for r in rows if r.quality == 0]
@@ -105,6 +105,14 @@ def test_quality_verdicts_agree_with_labels(spark, judge):
     assert np.mean(bad) < 0.3
 
 
+def test_short_texts_are_judged_too(spark):
+    folder = scale_dir("sf0.1")
+    short = document_scores(spark, folder).where(f"n_words < {LEAST_WORDS}")
+    rows = short.join(spark.read.parquet(os.path.join(folder, "labels.parquet")), "doc_id").collect()
+    assert np.mean([r.kept for r in rows if r.quality == 1]) > 0.95
+    assert np.mean([r.kept for r in rows if r.quality == 0]) < 0.5
+
+
 def test_quality_of_odd_texts(spark, frame):
     rows = [(1, None), (2, ""), (2, "word"), (None, "$ # %"), (3, "again " * 4000)]
     scored = score_quality(frame(rows)).collect()
