@@ -13,7 +13,7 @@ import pytest
 from helpers import scale_dir
 from reelscope.llm.decision_list import learn_rules
 from reelscope.llm.lattice import WORD_START, Lattice
-from reelscope.llm.likelihood import score_documents
+from reelscope.llm.likelihood import score_documents, vocabulary
 from reelscope.llm.quality_classifier import LABELLERS, LEAST_WORDS, document_scores, score_quality
 from reelscope.llm.quality_rules import judge_documents
 from reelscope.llm.suffix_automaton import SuffixAutomaton
@@ -42,14 +42,21 @@ def test_base_scores_and_odd_texts(frame, tokenizer_dir):
     held = lambda i: crc32(str("" if i is None else i).encode()) % 10 == 0
     counts = Counter(w for i, t in rows if not held(i) for w in [*split(t), None])
     total = sum(counts.values())
-    found = {r.doc_id: r for r in score_documents(frame(rows), os.path.join(tokenizer_dir, "piece_bpe_32k.model")).collect()}
+    pieces_file = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    found = {r.doc_id: r for r in score_documents(frame(rows), pieces_file).collect()}
+    pieces, weights = vocabulary(pieces_file)
+    learned = [w for w in counts if w is not None]
+    expected = Lattice(pieces, weights).expected_pieces(learned, np.array([counts[w] for w in learned], float)) + 0.01
+    size = expected.sum() + counts[None] + 0.01
+    lattice = Lattice(pieces, np.log(expected / size))
     for doc_id, text in rows:
         tokens, row = [*split(text), None], found[doc_id]
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
         assert (row.held_out, row.n_tokens, row.train_tokens) == (held(doc_id), len(tokens), total)
         assert row.n_known == sum(counts[w] > 0 for w in tokens)
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
-        assert row.score < 0 and math.isfinite(row.score)
+        score = lattice.log_probability(tokens[:-1]).sum() + math.log((counts[None] + 0.01) / size)
+        assert math.isclose(row.score, score / math.log(10), rel_tol=1e-9)
 
 
 def test_matching_statistics_against_all_substrings():
