@@ -70,8 +70,8 @@ def with_proofs(leaves: DataFrame, part: str, order: str, leaf: str = "leaf") ->
         F.struct("part", F.col("hash").alias("subroot")).alias("row"),
     )
     roots, outer = _climb(ranked, count)
-    outer = outer.select("row.part", "row.subroot", F.col("proof").alias("outer"))
-    tops = outer.crossJoin(F.broadcast(roots.select(F.col("hash").alias("root"))))  # the root is a single row
+    root = roots.first()
+    tops = outer.select("row.part", "row.subroot", F.lit(root and root["hash"]).alias("root"), F.col("proof").alias("outer"))
     return inner.join(broadcast_if_small(tops, 100_000), "part").select(
         *[F.col(f"row.`{c}`") for c in keep], "subroot", "root", F.concat("proof", "outer").alias("proof")
     )
