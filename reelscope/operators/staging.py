@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
@@ -21,8 +22,11 @@ def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows; otherwise
-    unchanged, which leaves the join to a shuffle. Pass a staged or otherwise cheap
-    table of short rows: its rows are counted here."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows that take at most
+    ``max_bytes`` written as text; otherwise unchanged, which leaves the join to a shuffle.
+    Pass a staged or otherwise cheap table: it is read here."""
+    if df.count() > max_rows:
+        return df
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df
