@@ -18,7 +18,7 @@ from ..functions.text import trim_ws
 from ..functions.values import parse_params, utc_date
 from ..schema import FILTER_METHOD, SIMILARITY_METHOD
 from ..session import ensure_checkpoint_dir
-from .ordering import number_rows
+from .ordering import number_rows, top_k_per_group
 
 CLICK_KEY = ["show_id", "title", "action_type", "interaction_time"]
 SEARCH_KEY = ["search_method", "query_parameters", "results_count", "search_time"]
@@ -56,6 +56,23 @@ def title_view_counts(clicks: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def weekly_top_titles(clicks: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed titles of each type per week (Monday to Sunday, UTC), with the
+    place in the list of the week before and the number of weeks listed so far. Views are
+    summed per week and title before the catalog is joined."""
+    monday = F.date_sub(F.next_day(utc_date("interaction_time"), "Mon"), 7)
+    views = dedupe_interactions(clicks).groupBy(monday.alias("week_start"), "show_id").agg(F.count(F.lit(1)).alias("views"))
+    known = views.join(titles.where(F.col("type").isNotNull()).select("show_id", "type", "title"), "show_id")
+    listed = top_k_per_group(known, ["week_start", "type"], [F.col("views").desc(), F.col("show_id").asc()], k)
+    weeks = Window.partitionBy("show_id").orderBy("week_start")
+    before = F.lag(F.struct("week_start", "rank")).over(weeks)
+    previous = F.when(before["week_start"] == F.date_sub("week_start", 7), before["rank"])
+    return listed.select(
+        "week_start", "type", "rank", "show_id", "title", "views", previous.alias("previous_rank"),
+        F.row_number().over(weeks).cast("long").alias("weeks_listed"),
+    )
+
+
 def orphan_interactions(clicks: DataFrame, titles: DataFrame) -> DataFrame:
     """Show ids in the log that are null or absent from the catalog, with their row
     counts, first and last times and a sample logged title."""

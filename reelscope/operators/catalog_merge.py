@@ -3,11 +3,11 @@ change."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import CATALOG_COLUMNS
-from ..sources.catalog import latest_export_lines
+from ..sources.catalog import has_show_id, latest_export_lines, typed_exports
 
 
 def upsert_catalog(titles: DataFrame, exports: DataFrame) -> DataFrame:
@@ -48,3 +48,24 @@ def export_diff(titles: DataFrame, exports: DataFrame) -> DataFrame:
         F.when(~F.col(c).eqNullSafe(F.col(f"e_{c}")), F.lit(c)) for c in CATALOG_COLUMNS if c != "show_id"
     ]
     return joined.select("show_id", F.array_compact(F.array(*flags)).alias("changed"), "exported_at")
+
+
+def title_history(known: DataFrame, exports: DataFrame) -> DataFrame:
+    """All versions of each title once ``exports`` are merged into ``known``, which is a
+    catalog, whose rows are first versions, or an earlier history.
+
+    Lines apply in order of ``exported_at``. One that changes nothing makes no version, so
+    repeated lines and lines merged before leave no trace. Merging in several runs gives the
+    same history as in one, provided that earlier lines come first.
+    """
+    since = F.col("valid_from") if "valid_from" in known.columns else F.lit(None).cast("timestamp")
+    lines = typed_exports(exports).where(has_show_id()).select(*CATALOG_COLUMNS, F.col("exported_at").alias("valid_from"))
+    both = known.select(*CATALOG_COLUMNS, since.alias("valid_from")).unionByName(lines)
+    in_time = Window.partitionBy("show_id").orderBy(F.col("valid_from").asc_nulls_first())
+    values = F.struct(*[c for c in CATALOG_COLUMNS if c != "show_id"])
+    before = F.lag(values).over(in_time)
+    changed = both.withColumn("_changed", before.isNull() | ~before.eqNullSafe(values)).where("_changed").drop("_changed")
+    return changed.select(
+        "show_id", F.row_number().over(in_time).alias("version"), *CATALOG_COLUMNS[1:], "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )

@@ -46,6 +46,23 @@ FROM v LEFT JOIN titles t ON t.show_id = v.show_id
 """
 
 
+def weekly_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly top ten of movies and of TV shows by views."""
+    return act.weekly_top_titles(_clicks(spark, data_dir), read_titles(spark, data_dir))
+
+
+WEEKLY_TOP_TITLES_SQL = f"""
+WITH v AS (SELECT date_trunc('week', interaction_time AT TIME ZONE 'UTC')::DATE AS week_start, show_id, count(*)::BIGINT AS views
+           FROM ({DEDUPE_INTERACTIONS_SQL}) GROUP BY 1, 2),
+l AS (SELECT v.week_start, t.type, v.show_id, t.title, v.views,
+             (row_number() OVER (PARTITION BY v.week_start, t.type ORDER BY v.views DESC, v.show_id))::INT AS rank
+      FROM v JOIN titles t USING (show_id) WHERE t.type IS NOT NULL QUALIFY rank <= 10)
+SELECT l.week_start, l.type, l.rank, l.show_id, l.title, l.views, p.rank AS previous_rank,
+       (SELECT count(*) FROM l e WHERE e.show_id = l.show_id AND e.week_start <= l.week_start)::BIGINT AS weeks_listed
+FROM l LEFT JOIN l p ON p.show_id = l.show_id AND p.week_start = l.week_start - 7
+"""
+
+
 def orphan_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the orphan report to ``out_dir`` (a fresh shared folder by default) and
     returns it as read back."""

@@ -14,7 +14,7 @@ from ..schema import CATALOG_COLUMNS
 from ..session import fresh_dir
 from ..sources import logs
 from ..sources.catalog import ingest_exports, load_catalog, read_table, read_titles, table_path
-from ..sources.merged import merge_into_catalog
+from ..sources.merged import merge_into_catalog, merge_into_history
 from .catalog import FILLED_TITLES_SQL
 
 
@@ -40,7 +40,7 @@ def ingest_title_exports(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/lines")
 
 
-def _typed_exports_sql(where: str = "TRUE") -> str:
+def typed_exports_sql(where: str = "TRUE") -> str:
     cols = []
     for c in CATALOG_COLUMNS:
         src = '"cast"' if c == "cast_members" else c
@@ -53,11 +53,11 @@ def _typed_exports_sql(where: str = "TRUE") -> str:
 
 _HAS_ID = "show_id IS NOT NULL AND trim(show_id) <> ''"
 
-INGEST_TITLE_EXPORTS_SQL = f"SELECT DISTINCT * FROM ({_typed_exports_sql(_HAS_ID)})"
+INGEST_TITLE_EXPORTS_SQL = f"SELECT DISTINCT * FROM ({typed_exports_sql(_HAS_ID)})"
 
 _LATEST_EXPORT_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY exported_at DESC) AS rn FROM ({_typed_exports_sql(_HAS_ID)}))
+  SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY exported_at DESC) AS rn FROM ({typed_exports_sql(_HAS_ID)}))
 WHERE rn = 1
 """
 
@@ -80,6 +80,25 @@ WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.show_id = t.show_id)
 """
 
 
+def catalog_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the export into the history of every title at ``out_dir``, which starts from
+    the titles table, and return all versions with the times between which each held."""
+    out_dir = out_dir or fresh_dir(spark, "catalog_history")
+    return merge_into_history(spark, read_titles(spark, data_dir), read_table(spark, data_dir, "title_exports"), out_dir)
+
+
+_VALUES = [c for c in CATALOG_COLUMNS if c != "show_id"]
+
+CATALOG_HISTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT {', '.join(CATALOG_COLUMNS)}, exported_at AS valid_from FROM ({typed_exports_sql(_HAS_ID)})
+           UNION ALL SELECT {', '.join(CATALOG_COLUMNS)}, NULL FROM titles),
+c AS (SELECT *, row_number() OVER w = 1 OR ({' OR '.join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _VALUES)}) AS changed
+      FROM e WINDOW w AS (PARTITION BY show_id ORDER BY valid_from NULLS FIRST))
+SELECT show_id, (row_number() OVER w)::INT AS version, {', '.join(_VALUES)}, valid_from, lead(valid_from) OVER w AS valid_to
+FROM c WHERE changed WINDOW w AS (PARTITION BY show_id ORDER BY valid_from NULLS FIRST)
+"""
+
+
 def catalog_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the newest export line of each title changes against the catalog."""
     return export_diff(read_titles(spark, data_dir), read_table(spark, data_dir, "title_exports"))

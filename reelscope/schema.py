@@ -39,6 +39,19 @@ SEARCH_SCHEMA = T.StructType([
     T.StructField("search_time", T.TimestampType()),
 ])
 
+# Who made each logged click.
+VISITOR_SCHEMA = T.StructType([
+    T.StructField("interaction_id", T.LongType()),
+    T.StructField("visitor_id", T.LongType()),
+])
+
+# What each logged search showed, and to whom.
+RESULT_SCHEMA = T.StructType([
+    T.StructField("log_id", T.LongType()),
+    T.StructField("visitor_id", T.LongType()),
+    T.StructField("shown", T.ArrayType(T.StringType())),
+])
+
 QUESTION_SCHEMA = T.StructType([
     T.StructField("question_id", T.LongType()),
     T.StructField("question", T.StringType()),

@@ -16,9 +16,12 @@ from ..schema import (
     CATALOG_COLUMNS,
     CATALOG_SCHEMA,
     EXPORT_SCHEMA,
+    INT_COLUMNS,
     INTERACTION_SCHEMA,
     QUESTION_SCHEMA,
+    RESULT_SCHEMA,
     SEARCH_SCHEMA,
+    VISITOR_SCHEMA,
 )
 
 SCHEMAS = {
@@ -27,6 +30,8 @@ SCHEMAS = {
     "user_interactions": INTERACTION_SCHEMA,
     "recommendation_logs": SEARCH_SCHEMA,
     "assistant_questions": QUESTION_SCHEMA,
+    "interaction_visitors": VISITOR_SCHEMA,
+    "search_results": RESULT_SCHEMA,
 }
 
 
@@ -71,6 +76,13 @@ def read_csv_catalog(spark: SparkSession, path: str, null_markers: tuple[str, ..
     return conform_schema(df, CATALOG_SCHEMA, text_default="Unknown")
 
 
+def import_csv_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The filled catalog from CSV files: empty fields are null and take the dashboards'
+    defaults, all other text is kept as written."""
+    rows = read_csv_catalog(spark, path)
+    return fill_defaults(rows.select(*[F.nullif(c, F.lit("")).alias(c) if c not in INT_COLUMNS else F.col(c) for c in CATALOG_COLUMNS]))
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

@@ -1,7 +1,8 @@
-"""The merged catalog: a table that successive exports are merged into.
+"""Tables that successive exports are merged into: the merged catalog and its history.
 
-Each merge adds a whole new version beside the earlier ones, in a folder of its own, and
-readers take the newest. A merge that is interrupted leaves the last version in place.
+Each merge adds a whole new version of the table beside the earlier ones, in a folder of its
+own, and readers take the newest. A merge that is interrupted leaves the last version in
+place. Merge one export at a time; old versions can be deleted once nobody reads them.
 """
 
 from __future__ import annotations
@@ -11,31 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.catalog_merge import upsert_catalog
+from ..operators.catalog_merge import title_history, upsert_catalog
 from ..schema import CATALOG_SCHEMA
 
 MERGED_SCHEMA = T.StructType(
     [*CATALOG_SCHEMA, T.StructField("source", T.StringType()), T.StructField("updated_at", T.TimestampType())]
 )
+HISTORY_SCHEMA = T.StructType([
+    CATALOG_SCHEMA["show_id"], T.StructField("version", T.IntegerType()), *CATALOG_SCHEMA.fields[1:],
+    T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
+])
 
 
-def _versions(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """All versions at ``path`` and the newest one's number; none and 0 before any merge."""
+def _newest(spark: SparkSession, path: str, schema: T.StructType, number: str) -> tuple[DataFrame | None, int]:
+    """The newest version of the table at ``path`` and its number; none and 0 before any merge."""
     try:
-        table = spark.read.schema(T.StructType([*MERGED_SCHEMA, T.StructField("version", T.IntegerType())])).parquet(path)
+        versions = spark.read.schema(T.StructType([T.StructField(number, T.IntegerType())])).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None, 0
-    return table, table.agg(F.max("version")).first()[0] or 0
+    newest = versions.agg(F.max(number)).first()[0] or 0
+    return (spark.read.schema(schema).parquet(f"{path}/{number}={newest}") if newest else None), newest
+
+
+def _add(table: DataFrame, path: str, schema: T.StructType, number: str, value: int) -> DataFrame:
+    table.withColumn(number, F.lit(value)).write.mode("append").partitionBy(number).parquet(path)
+    return table.sparkSession.read.schema(schema).parquet(f"{path}/{number}={value}")
 
 
 def merge_into_catalog(spark: SparkSession, titles: DataFrame, exports: DataFrame, path: str) -> DataFrame:
     """Merge ``exports`` into the merged catalog at ``path`` and return its new version.
     The first merge starts from ``titles``. A line older than the one that a title already
     comes from changes nothing."""
-    table, version = _versions(spark, path)
-    current = table.where(F.col("version") == version).drop("version") if version else titles
-    merged = upsert_catalog(current, exports)
-    merged.withColumn("version", F.lit(version + 1)).write.mode("append").partitionBy("version").parquet(path)
-    return spark.read.schema(MERGED_SCHEMA).parquet(f"{path}/version={version + 1}")
+    current, version = _newest(spark, path, MERGED_SCHEMA, "version")
+    return _add(upsert_catalog(current or titles, exports), path, MERGED_SCHEMA, "version", version + 1)
+
+
+def merge_into_history(spark: SparkSession, titles: DataFrame, exports: DataFrame, path: str) -> DataFrame:
+    """Merge ``exports`` into the history of all titles at ``path`` and return it. The first
+    merge starts from ``titles``."""
+    current, merge = _newest(spark, path, HISTORY_SCHEMA, "merge")
+    return _add(title_history(current or titles, exports), path, HISTORY_SCHEMA, "merge", merge + 1)

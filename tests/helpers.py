@@ -10,7 +10,10 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["titles", "title_exports", "user_interactions", "recommendation_logs", "assistant_questions"]
+TABLES = [
+    "titles", "title_exports", "user_interactions", "recommendation_logs", "assistant_questions", "interaction_visitors",
+    "search_results",
+]
 
 
 def data_root() -> str:
