@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ..operators.staging import staged
-from .tokens import encoder, tokenizer_file
+from .tokens import as_binary, encoder, text_slices, tokenizer_file
 
 SEQUENCE_TOKENS = 2048
 
@@ -32,15 +33,13 @@ def _encoded(texts: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):  # ids take more room than text
-                cut = batch.slice(at, 1000)
-                ids = encoder(tokenizer).encode(cut.column(1).to_pylist())
-                firsts = []
-                for x in ids:
-                    firsts.append(first)
-                    first += len(x)
-                columns = [cut.column(0), [part] * len(ids), firsts, list(map(len, ids)), [x.astype("<u4").tobytes() for x in ids]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ENCODED)], schema=_ENCODED)
+            for cut in text_slices(batch, 1):  # ids take more room than text
+                ids, ends = encoder(tokenizer).encode(cut.column(1))
+                starts = np.concatenate(([0], ends[:-1]))
+                columns = [cut.column(0), np.full(len(ends), part), first + starts, ends - starts]
+                columns = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, _ENCODED)]
+                yield pa.RecordBatch.from_arrays([*columns, as_binary(ids, ends)], schema=_ENCODED)
+                first += len(ids)
 
     return texts.mapInArrow(run, from_arrow_schema(_ENCODED))
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ..operators.staging import staged
 from ..session import fresh_dir
-from .tokens import encoder, tokenizer_file
+from .tokens import encoder, text_slices, tokenizer_file
 
 ROW_TOKENS = 2048
 BATCH_ROWS = 64
@@ -109,17 +109,15 @@ def write_token_files(
         part, first, writer = TaskContext.get().partitionId(), 0, None
         uri = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex[:12]}.arrow"
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                cut = batch.slice(at, 1000)
-                found = encoder(tokenizer).encode(cut.column(1).to_pylist())
+            for cut in text_slices(batch, 1):
+                ids, ends = encoder(tokenizer).encode(cut.column(1))
                 writer = writer or TokenWriter(uri, encoder(tokenizer).dtype)
-                firsts = []
-                for ids in found:
-                    writer.add(ids)
-                    firsts.append(first)
-                    first += len(ids)
-                columns = [cut.column(0), [part] * len(found), [uri] * len(found), firsts, list(map(len, found))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _INDEX)], schema=_INDEX)
+                writer.add(ids)
+                starts = np.concatenate(([0], ends[:-1]))
+                columns = [[part] * len(ends), [uri] * len(ends), first + starts, ends - starts]
+                columns = [pa.array(c, f.type) for c, f in zip(columns, list(_INDEX)[1:])]
+                yield pa.RecordBatch.from_arrays([cut.column(0), *columns], schema=_INDEX)
+                first += len(ids)
         if writer:
             writer.close()
 

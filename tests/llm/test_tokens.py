@@ -5,9 +5,11 @@ import re
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from reelscope.llm import tokens
 from reelscope.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.token_files import read_token_files, write_token_files
@@ -28,6 +30,19 @@ def encoded(tokenizer):
     return [(i, [*known.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in ROWS]
 
 
+def test_encoding_in_slices_equals_encoding_whole_texts(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "ENCODED_BYTES", 40)
+    # Words whose letters change or split when lower-cased, and odd white space.
+    texts = [t or "" for _, t in ROWS] + ["İİ ǅ ﬁ ß", "e\u0301 a \u0301 x", "\x0b\x0c\r\n", "日本語 ไทย", "a\u00a0b\u2003c", "don't WE'LL 's"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    found = []
+    for cut in tokens.text_slices(batch, 0):
+        ids, ends = tokens.Encoder(tokenizer).encode(cut.column(0))
+        found += [x.tolist() for x in np.split(ids, ends[:-1])]
+    known = Tokenizer.from_file(tokenizer)
+    assert found == [[*known.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
 def test_token_files_hold_every_id(frame, tokenizer, scratch_dir):
     index = write_token_files(frame(ROWS), tokenizer, os.path.join(scratch_dir, "tokens"))
     found = sorted(read_token_files(index).collect(), key=lambda r: r.start)
