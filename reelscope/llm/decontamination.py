@@ -82,7 +82,7 @@ def benchmark_hits(
     """Words of each document that stand inside a window of a benchmark item.
 
     A window is ``WINDOW`` consecutive words of an item; an item with fewer is one window.
-    Returns per document its id, ``n_words``, ``n_hit`` (words inside occurring windows),
+    Returns per document its id, ``text_key`` (a hash of the text), ``n_words``, ``n_hit`` (words inside occurring windows),
     ``items`` (sorted ids, as text, of items with such windows) and ``contaminated``. Null
     and wordless texts have no words and no hits. Rows equal in id and text are returned
     once. Other columns are ignored.
@@ -132,7 +132,7 @@ def benchmark_hits(
     )
     hits = spans.select(F.col("id").alias("met_id"), F.col("text_key").alias("met_key"), covered.alias("hit"), "items")
     return counted.join(hits, same, "left").select(
-        F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"),
+        F.col("id").alias(id_col), "text_key", F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.col("hit").isNotNull().alias("contaminated"),

@@ -71,17 +71,19 @@ def text_counts(text: bytes) -> list[int]:
     ]
 
 
-_COUNTED = pa.schema([("id", pa.int64()), *((name, pa.int64()) for name in COUNTS)])
+_COUNTED = pa.schema([("id", pa.int64()), ("text_key", pa.int64()), *((name, pa.int64()) for name in COUNTS)])
 
 
 def document_counts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, the ``COUNTS`` of each text (all zero for null) and the ``FEATURES``."""
+    """``id``, ``text_key`` (a hash of the text), the ``COUNTS`` of each text (all zero for null) and the ``FEATURES``."""
 
     def rows(batch: dict) -> dict:
         found = np.array([text_counts(t) for t in batch["text"]], np.int64).reshape(-1, len(COUNTS))
-        return {"id": batch["id"], **dict(zip(COUNTS, found.T))}
+        return {"id": batch["id"], "text_key": batch["text_key"], **dict(zip(COUNTS, found.T))}
 
-    counted = map_batches(documents.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text")), rows, _COUNTED)
+    key = F.xxhash64(F.col(text_col)).alias("text_key")
+    texts = documents.select(F.col(id_col).cast("long").alias("id"), key, text_bytes(text_col).alias("text"))
+    counted = map_batches(texts, rows, _COUNTED)
     return counted.withColumns({f: F.col(a) / F.greatest(F.col(b), F.lit(1)) for f, (a, b) in FEATURES.items()})
 
 
@@ -102,9 +104,10 @@ def learn_quality_rules(
     named = labels.select(F.col(id_col).cast("long").alias("label_id"), F.col("quality").cast("int").alias("quality"))
     named = named.where("label_id is not null and quality is not null").orderBy(F.xxhash64("label_id"), "label_id").limit(sample)
     named = named.groupBy("label_id").agg(F.max("quality").alias("quality"))
-    chosen = documents.join(F.broadcast(named), F.col(id_col) == F.col("label_id"))  # at most `sample` rows
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    chosen = texts.join(F.broadcast(named), F.col("id") == F.col("label_id"))  # at most `sample` rows
     quality = named.withColumnRenamed("label_id", "id")
-    table = document_counts(chosen, id_col, text_col).join(F.broadcast(quality), "id").select(*FEATURES, "quality", "id")
+    table = document_counts(chosen, "id", "text").join(F.broadcast(quality), "id").select(*FEATURES, "quality", "id")
     rows = table.toPandas().sort_values("id", kind="stable")
     return learn_rules({f: rows[f].to_numpy(float) for f in FEATURES}, rows["quality"].to_numpy() == 0)
 
@@ -123,10 +126,12 @@ def judge_documents(
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()).withColumnRenamed("id", id_col)
 
 
-def without(documents: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``documents`` less those whose id is in ``rejected``; rows that share an id go together."""
-    gone = staged(rejected.select(F.col(id_col).alias("gone_id")).distinct(), "rejected-documents")
-    return documents.join(broadcast_if_small(gone), documents[id_col].eqNullSafe(gone["gone_id"]), "left_anti")
+def without(documents: DataFrame, rejected: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``documents`` less those that ``rejected`` names by id and ``text_key``, a hash of the
+    text, so that other rows with a null or repeated id stay."""
+    gone = staged(rejected.select(F.col(id_col).alias("gone_id"), F.col("text_key").alias("gone_key")).distinct(), "rejected-documents")
+    same = documents[id_col].eqNullSafe(gone["gone_id"]) & (F.xxhash64(documents[text_col]) == gone["gone_key"])
+    return documents.join(broadcast_if_small(gone), same, "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

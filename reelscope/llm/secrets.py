@@ -32,6 +32,9 @@ _FIRST_LOOK = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 
+# Matches of one text that are placed together.
+PLACED = 64
+
 # A value seen with more owners than this is an example that people copy.
 MOST_OWNERS = 3
 
@@ -40,28 +43,35 @@ def _spans(text: Column, kind: str) -> Column:
     """Leftmost non-overlapping matches as (start, order, kind, end, value), in code points.
 
     The text between matches and the matches themselves alternate, so their lengths add up
-    to every match's place.
+    to every match's place. Matches are placed ``PLACED`` at a time, each lot from the sum of
+    all lengths before it, as adding to one long array copies it each time.
     """
     pattern, group, least = KINDS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
-    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string>>")
-    placed = F.aggregate(
-        parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda a, p: F.struct(
-            (a["at"] + F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0))).alias("at"),
-            F.when(
-                F.length(p["value"]) >= least,
-                F.concat(a["spans"], F.array(F.struct(
-                    (a["at"] + F.length(p["gap"])).alias("start"), F.lit(list(KINDS).index(kind)).alias("order"),
-                    F.lit(kind).alias("kind"), (a["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"),
-                    p["value"].alias("value"),
-                ))),
-            ).otherwise(a["spans"]).alias("spans"),
-        ),
-        lambda a: a["spans"],
+    parts = F.arrays_zip(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("size"), values.alias("value")
     )
+    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,value:string>>")
+
+    def add(a: Column, p: Column) -> Column:
+        start = a["at"] + p["gap"]
+        end = start + F.coalesce(p["size"], F.lit(0))
+        span = F.struct(
+            start.alias("start"), F.lit(list(KINDS).index(kind)).alias("order"), F.lit(kind).alias("kind"), end.alias("end"), p["value"].alias("value")
+        )
+        spans = F.when(F.length(p["value"]) >= least, F.concat(a["spans"], F.array(span))).otherwise(a["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    def place(parts: Column) -> Column:
+        def lot(first: Column) -> Column:
+            before = F.aggregate(F.slice(parts, 1, first), F.lit(0), lambda n, p: n + p["gap"] + p["size"])
+            return F.aggregate(F.slice(parts, first + 1, PLACED), F.struct(before.alias("at"), empty.alias("spans")), add, lambda a: a["spans"])
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(PLACED)), lot))
+
+    # A lambda's argument is computed once, however often it is used.
+    placed = F.transform(F.array(parts), place)[0]
     if kind == "opaque":  # words and paths lack one of these
         placed = F.filter(placed, lambda s: s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]") & s["value"].rlike("[0-9].*[0-9]"))
     return F.when(text.rlike(_FIRST_LOOK[kind]), placed).otherwise(empty)
@@ -138,8 +148,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_spans(documents).withColumnRenamed("id", "doc_id")
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     count = {kind: F.size(F.filter(spans, _is(kind))).cast("long") for kind in BASE_KINDS}
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"))
-    return keyed.join(found, ["doc_id", "text_key"], "left").select(
+    found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_key"))
+    return documents.select("doc_id", "text").join(found, same, "left").select(
         "doc_id", *(n.alias(f"n_{kind}") for kind, n in count.items()),
         F.sha2(_listed(F.filter(spans, lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
         _listed(spans).alias("spans"),

@@ -120,7 +120,8 @@ def _gatherings(features: DataFrame) -> DataFrame:
     holders = groups.groupBy("group").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     ends = holders.where("a <> b").select("group", "a")
     meets = groups.join(ends, "group").where("a <> node").select("a", F.col("node").alias("b"))
-    local = features.select("node", F.explode("met").alias("b")).select(F.col("node").alias("a"), "b")
+    # A text copied into many batches is met in each: the others list it, not it all others.
+    local = features.select(F.explode("met").alias("a"), F.col("node").alias("b"))
     # A set meets others in many groups, mostly the same few: linking those to the smallest of
     # them, and the set to that one alone, leaves about one edge for each set.
     met = meets.unionByName(local).groupBy("b").agg(F.collect_set("a").alias("met"))
@@ -193,7 +194,8 @@ def similar_documents(
         .agg(F.min("id").alias("id"), F.first("n_grams").alias("n_grams"), F.first("node").alias("node")),
         "gram-classes",
     )
-    gatherings = _gatherings(features.where("id is not null"))
+    # Rows without an id may be the ones that show a group for their batch, so they count here.
+    gatherings = _gatherings(features)
     tiles = staged(_tiles(classes.join(gatherings, "node")), "gram-tiles")
     links = connected_components(_links(texts, tiles, n, percent))
     named = classes.drop("node").join(links.withColumnRenamed("node", "id"), "id", "left")

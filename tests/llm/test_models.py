@@ -46,19 +46,31 @@ def test_base_scores_and_odd_texts(frame, tokenizer_dir):
     found = {r.doc_id: r for r in score_documents(frame(rows), pieces_file).collect()}
     pieces, weights = vocabulary(pieces_file)
     learned = [w for w in counts if w is not None]
-    expected = Lattice(pieces, weights).expected_pieces(learned, np.array([counts[w] for w in learned], float)) + 0.01
-    size = expected.sum() + counts[None] + 0.01
-    lattice = Lattice(pieces, np.log(expected / size))
+    times, end, before = np.array([counts[w] for w in learned], float), math.log(0.5), -math.inf
+    while True:
+        lattice = Lattice(pieces, weights)
+        expected, likelihood = lattice.expected_pieces(learned, times)
+        assert math.isclose(likelihood, lattice.log_probability(learned) @ times)
+        likelihood = (likelihood + counts[None] * end) / total
+        if likelihood < before + 0.01:
+            break
+        before, size = likelihood, expected.sum() + 0.01 * len(expected) + counts[None] + 0.01
+        weights, end = np.log((expected + 0.01) / size), math.log((counts[None] + 0.01) / size)
     for doc_id, text in rows:
         tokens, row = [*split(text), None], found[doc_id]
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
         assert (row.held_out, row.n_tokens, row.train_tokens) == (held(doc_id), len(tokens), total)
         assert row.n_known == sum(counts[w] > 0 for w in tokens)
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
-        score = lattice.log_probability(tokens[:-1]).sum() + math.log((counts[None] + 0.01) / size)
+        score = lattice.log_probability(tokens[:-1]).sum() + end
         assert math.isclose(row.score, score / math.log(10), rel_tol=1e-9)
 
 
+def test_equal_rows_are_scored_each(frame, tokenizer_dir):
+    found = score_documents(frame([(1, "one two three")] * 2 + [(2, "one two three")]), os.path.join(tokenizer_dir, "piece_bpe_32k.model")).collect()
+    assert [r.n_tokens for r in found] == [4, 4, 4] and len({r.score for r in found}) == 1
+
+
 def test_matching_statistics_against_all_substrings():
     draw = random.Random(3)
     for _ in range(60):
