@@ -62,10 +62,11 @@ def vocabulary(path: str) -> tuple[list[str], np.ndarray]:
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct lower-cased words, and for every word of the texts its number among them and
     the number of its text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
+    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     words, owners = split.flatten(), pc.list_parent_indices(split)
     real = pc.not_equal(words, "")
-    coded = words.filter(real).dictionary_encode()
+    # Lower-cased here because ascii_lower garbles slices, which texts may be.
+    coded = pc.ascii_lower(words.filter(real)).dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(), owners.filter(real).to_numpy()
 
 

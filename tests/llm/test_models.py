@@ -8,12 +8,13 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from helpers import scale_dir
 from reelscope.llm.decision_list import learn_rules
 from reelscope.llm.lattice import WORD_START, Lattice
-from reelscope.llm.likelihood import score_documents, vocabulary
+from reelscope.llm.likelihood import _distinct_words, score_documents, vocabulary
 from reelscope.llm.quality_classifier import LABELLERS, LEAST_WORDS, document_scores, score_quality
 from reelscope.llm.quality_rules import judge_documents
 from reelscope.llm.suffix_automaton import SuffixAutomaton
@@ -66,6 +67,13 @@ def test_base_scores_and_odd_texts(frame, tokenizer_dir):
         assert math.isclose(row.score, score / math.log(10), rel_tol=1e-9)
 
 
+def test_distinct_words_of_a_slice():
+    texts = pa.array([None, "Éa b", " B\tÉA\x0b", "", "ü Ü c"]).slice(1)
+    words, numbers, owners = _distinct_words(texts)
+    assert [words.to_pylist()[k] for k in numbers] == ["Éa", "b", "b", "Éa", "ü", "Ü", "c"]
+    assert owners.tolist() == [0, 0, 1, 1, 3, 3, 3]
+
+
 def test_equal_rows_are_scored_each(frame, tokenizer_dir):
     found = score_documents(frame([(1, "one two three")] * 2 + [(2, "one two three")]), os.path.join(tokenizer_dir, "piece_bpe_32k.model")).collect()
     assert [r.n_tokens for r in found] == [4, 4, 4] and len({r.score for r in found}) == 1
