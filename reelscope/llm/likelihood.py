@@ -91,9 +91,10 @@ def _fitted(words: DataFrame, pieces: list[str], log_probs: np.ndarray, document
     schema = pa.schema([("piece", pa.int32()), ("expected", pa.float64())])
     end, before = math.log(0.5), -math.inf
     for _ in range(MOST_ROUNDS):
+        lattice = Lattice(pieces, log_probs)  # built once and sent to all tasks
 
-        def rows(batch: dict, log_probs=log_probs) -> dict:
-            found, total = Lattice(pieces, log_probs).expected_pieces(batch["word"], np.array(batch["c"], float))
+        def rows(batch: dict, lattice=lattice) -> dict:
+            found, total = lattice.expected_pieces(batch["word"], np.array(batch["c"], float))
             used = np.flatnonzero(found)
             return {"piece": [*used, -1], "expected": [*found[used], total]}
 
@@ -161,10 +162,11 @@ def score_documents(documents: DataFrame, pieces_file: str, id_col: str = "doc_i
 
     pieces, log_probs = vocabulary(pieces_file)
     log_probs, end_score = _fitted(words.where("c > 0"), pieces, log_probs, ends, total)
+    lattice = Lattice(pieces, log_probs)
     schema = pa.schema([("word", pa.string()), ("n", pa.int64()), ("c", pa.int64()), ("log10_p", pa.float64())])
 
     def rows(batch: dict) -> dict:
-        return batch | {"log10_p": Lattice(pieces, log_probs).log_probability(batch["word"]) / math.log(10)}
+        return batch | {"log10_p": lattice.log_probability(batch["word"]) / math.log(10)}
 
     scored = map_batches(words, rows, schema).select(
         "word", "n", (F.col("c") > 0).cast("int").alias("known"), F.log10(F.col("c") + 0.1).alias("base"), "log10_p"
