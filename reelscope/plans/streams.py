@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..schema import INTERACTION_SCHEMA
 from ..session import fresh_dir
 from ..sources.catalog import table_file
 from ..streaming import activity as st
@@ -26,7 +27,7 @@ def interaction_counts_windowed(spark: SparkSession, data_dir: str, checkpoint:
     checkpoint, target = _folders(spark, "hourly_clicks", checkpoint, target)
     st.hourly_click_counts(spark, data_dir, checkpoint, target, max_files_per_trigger=max_files_per_trigger,
                            table=table_file("user_interactions")).awaitTermination()
-    return st.latest_rows(spark, target, ["window_start", "action"])
+    return st.latest_rows(spark, target, ["window_start", "action"], st.HOURLY_CLICKS)
 
 
 INTERACTION_COUNTS_WINDOWED_SQL = """
@@ -43,7 +44,7 @@ def search_counts_stream(spark: SparkSession, data_dir: str, checkpoint: str | N
     checkpoint, target = _folders(spark, "daily_searches", checkpoint, target)
     st.daily_search_counts(spark, data_dir, checkpoint, target, max_files_per_trigger=max_files_per_trigger,
                            table=table_file("recommendation_logs")).awaitTermination()
-    return st.latest_rows(spark, target, ["day", "search_method"])
+    return st.latest_rows(spark, target, ["day", "search_method"], st.DAILY_SEARCHES)
 
 
 SEARCH_COUNTS_STREAM_SQL = """
@@ -61,7 +62,7 @@ def stream_activity_log(spark: SparkSession, data_dir: str, checkpoint: str | No
         spark, data_dir, checkpoint, target, f"{target}_quarantine", max_files_per_trigger=max_files_per_trigger,
         table=table_file("user_interactions"),
     ).awaitTermination()
-    return spark.read.parquet(target).drop("batch_id", "day")
+    return st.read_written(spark, target, INTERACTION_SCHEMA)
 
 
 def live_kpis(spark: SparkSession, data_dir: str, checkpoint: str | None = None, target: str | None = None,
@@ -70,4 +71,4 @@ def live_kpis(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
     checkpoint, target = _folders(spark, "live_kpis", checkpoint, target)
     st.live_kpis(spark, data_dir, checkpoint, target, genre, type, country, rating,
                  max_files_per_trigger=max_files_per_trigger, table=table_file("titles")).awaitTermination()
-    return st.kpis_from_sums(st.latest_rows(spark, target, []))
+    return st.kpis_from_sums(st.latest_rows(spark, target, [], st.KPI_SUMS))

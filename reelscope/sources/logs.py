@@ -21,23 +21,26 @@ from ..functions.values import params_to_json, utc_date
 from ..schema import INTERACTION_SCHEMA, SEARCH_SCHEMA, VIEW_ACTIONS
 
 
-def _existing(spark: SparkSession, target: str, key: str) -> DataFrame | None:
+def _existing(spark: SparkSession, target: str, key: str, days: list | None) -> DataFrame | None:
+    """Keys in ``target``, those of ``days`` alone if given."""
     try:
-        return spark.read.parquet(target).select(key)
+        table = spark.read.parquet(target)
     except AnalysisException:
         return None
+    return (table if days is None else table.where(F.col("day").isin(days))).select(key)
 
 
 def append_new(
-    spark: SparkSession, rows: DataFrame, target: str, key: str, day_of: str | None = None
+    spark: SparkSession, rows: DataFrame, target: str, key: str, day_of: str | None = None, days: list | None = None
 ) -> DataFrame:
     """Append the rows whose ``key`` is not yet in ``target``; returns the rows added.
 
     With ``day_of`` (a timestamp column) the table is partitioned by its UTC date in
     a ``day`` column, so readers of a date range only open that range's files.
+    ``days``, from ``days_of``, limits the search for known keys to these.
     """
     rows = rows.dropDuplicates([key])
-    existing = _existing(spark, target, key)
+    existing = _existing(spark, target, key, days)
     if existing is not None:
         rows = rows.join(existing, key, "left_anti")
     writer = rows.withColumn("day", utc_date(day_of)).write if day_of else rows.write
@@ -47,6 +50,13 @@ def append_new(
     return rows
 
 
+def days_of(rows: DataFrame, time: str) -> list | None:
+    """The UTC days of ``rows``, or none if some have no time: these count as logged now, and
+    may have been logged on another day before."""
+    days = [row[0] for row in rows.select(utc_date(time)).distinct().collect()]
+    return None if None in days else days
+
+
 def read_log(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """A log table as written, without its partition column; it may hold no rows yet."""
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
@@ -77,7 +87,7 @@ def log_interactions(spark: SparkSession, clicks: DataFrame, target: str, quaran
     ``quarantine``; both keyed by interaction_id. Returns the target as read back."""
     accepted, rejected = validate_interactions(clicks)
     append_new(spark, rejected, quarantine, "interaction_id")
-    append_new(spark, accepted, target, "interaction_id", day_of="interaction_time")
+    append_new(spark, accepted, target, "interaction_id", "interaction_time", days_of(clicks, "interaction_time"))
     return read_log(spark, target, INTERACTION_SCHEMA)
 
 
@@ -97,7 +107,7 @@ def log_searches(spark: SparkSession, searches: DataFrame, target: str, quaranti
     """Append searches with JSON parameters to ``target``, unreadable ones to ``quarantine``."""
     accepted, rejected = validate_searches(searches)
     append_new(spark, rejected, quarantine, "log_id")
-    append_new(spark, accepted, target, "log_id", day_of="search_time")
+    append_new(spark, accepted, target, "log_id", "search_time", days_of(searches, "search_time"))
     return read_log(spark, target, SEARCH_SCHEMA)
 
 

@@ -15,9 +15,11 @@ rows are always counted in their own window.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ..functions.values import pct_truncated, utc_date
 from ..operators.activity import normalized_action
@@ -61,9 +63,25 @@ def _start(stream: DataFrame, checkpoint: str, target: str, mode: str, available
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, target: str, key: list[str]) -> DataFrame:
+# What the aggregating jobs write, beside the number of the batch.
+HOURLY_CLICKS = "window_start timestamp, window_end timestamp, action string, clicks long"
+DAILY_SEARCHES = "day date, search_method string, searches long, zero_results long, mean_results double"
+KPI_SUMS = "total long, movies long, tv_shows long, year_sum long, year_count long"
+
+
+def read_written(spark: SparkSession, target: str, schema: str | StructType) -> DataFrame:
+    """What a stream has written to ``target``: nothing yet where no batch had rows."""
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_rows(spark: SparkSession, target: str, key: list[str], schema: str) -> DataFrame:
     """The newest version of each key's row across the batch partitions."""
-    changes = spark.read.parquet(target)
+    changes = read_written(spark, target, f"{schema}, batch_id long")
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     return changes.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "batch_id")
 
@@ -100,14 +118,22 @@ def stream_activity_log(
     available_now: bool = True, max_files_per_trigger: int | None = None, table: str | None = None,
 ) -> StreamingQuery:
     """Validate arriving clicks and append them to ``target`` (rejected ones, with a
-    reason, to ``quarantine``). Ids already seen are dropped by keyed streaming
-    state, so a click delivered twice is written once."""
-    clicks = read_stream(spark, source, INTERACTION_SCHEMA, max_files_per_trigger, table).dropDuplicates(["interaction_id"])
+    reason, to ``quarantine``). A click delivered twice is written once: each batch leaves
+    out the ids that earlier batches wrote for the same days, so the stream keeps no state
+    and reads only the days that it adds to."""
+    clicks = read_stream(spark, source, INTERACTION_SCHEMA, max_files_per_trigger, table)
+    written = StructType([*INTERACTION_SCHEMA, StructField("batch_id", LongType()), StructField("day", DateType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = validate_interactions(batch)
+        batch.persist()
+        accepted, rejected = validate_interactions(batch.dropDuplicates(["interaction_id"]))
         _batch_writer(quarantine)(rejected, batch_id)
-        _batch_writer(target, day_of="interaction_time")(accepted, batch_id)
+        days = [row.day for row in accepted.select(utc_date("interaction_time").alias("day")).distinct().collect()]
+        # A batch that runs again replaces what it wrote itself.
+        before = read_written(batch.sparkSession, target, written).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+        new = accepted.join(before.select("interaction_id"), "interaction_id", "left_anti")
+        _batch_writer(target, day_of="interaction_time")(new, batch_id)
+        batch.unpersist()
 
     writer = clicks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -141,7 +141,7 @@ def test_hourly_clicks_stream_survives_restart(spark, scratch_dir):
                 os.link(os.path.join(part, f), os.path.join(landing, f"{i}-{f}"))
         # A new query per file: each run restarts from the checkpoint.
         st.hourly_click_counts(spark, landing, ckpt, target, max_files_per_trigger=1).awaitTermination()
-    got = st.latest_rows(spark, target, ["window_start", "action"])
+    got = st.latest_rows(spark, target, ["window_start", "action"], st.HOURLY_CLICKS)
     assert_same(got, duck(scale_dir("sf0.01")), ST.INTERACTION_COUNTS_WINDOWED_SQL)
 
 
