@@ -477,9 +477,12 @@ GROUP BY 1 ORDER BY count DESC, year_added ASC LIMIT 1
 """
 
 
-def segment_trend(spark: SparkSession, data_dir: str, country: str = "South Korea", year_col: str = "year_added") -> DataFrame:
+def segment_trend(
+    spark: SparkSession, data_dir: str, country: str | None = "South Korea", year_col: str = "year_added",
+    genre: str | None = None, type: str | None = None, rating: str | None = None,
+) -> DataFrame:
     """A segment's count and share of the titles added each year (default South Korea)."""
-    return hl.segment_trend(read_titles(spark, data_dir), year_col=year_col, country=country)
+    return hl.segment_trend(read_titles(spark, data_dir), year_col, genre, type, country, rating)
 
 
 SEGMENT_TREND_SQL = """

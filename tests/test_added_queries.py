@@ -54,5 +54,5 @@ def test_similarity_histogram_counts_every_title(spark, scratch_dir):
     import math
 
     best = [r.score for r in similar_titles_batch(spark, d, k=1, out_dir=scratch_dir + "/b").collect()]
-    want = Counter(math.floor(s / 0.05) for s in best)
+    want = Counter(math.floor(round(s * 1e6) / 50_000) for s in best)
     assert {round(r.score_from / 0.05): r.titles for r in rows} == dict(want)

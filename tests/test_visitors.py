@@ -19,6 +19,8 @@ CASES = [
     (V.recommendation_click_attribution, V.RECOMMENDATION_CLICK_ATTRIBUTION_SQL),
     (V.visitor_funnel, V.VISITOR_FUNNEL_SQL),
     (V.also_viewed_titles, V.ALSO_VIEWED_TITLES_SQL),
+    (V.visitor_sessions, V.VISITOR_SESSIONS_SQL),
+    (V.visitor_retention, V.VISITOR_RETENTION_SQL),
     (A.weekly_top_titles, A.WEEKLY_TOP_TITLES_SQL),
 ]
 
