@@ -50,13 +50,23 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def values(column: pa.Array) -> list:
+    """A column as Python values; texts, bytes and plain numbers by way of NumPy, which is
+    several times faster."""
+    kind = column.type
+    plain = not column.null_count and (pa.types.is_integer(kind) or pa.types.is_floating(kind))
+    if plain or pa.types.is_string(kind) or pa.types.is_large_string(kind) or pa.types.is_binary(kind):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def map_batches(df: DataFrame, rows: Callable[[dict[str, list]], dict], schema: pa.Schema) -> DataFrame:
     """Apply ``rows`` to each Arrow batch: columns by name in, columns of ``schema`` out.
     Batches hold a bounded number of rows, so a task never holds its whole partition."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = rows({name: batch.column(k).to_pylist() for k, name in enumerate(batch.schema.names)})
+            found = rows({name: values(batch.column(k)) for k, name in enumerate(batch.schema.names)})
             yield pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) for f in schema], schema=schema)
 
     return df.mapInArrow(run, from_arrow_schema(schema))
