@@ -19,6 +19,7 @@ from ..functions.values import parse_params, utc_date
 from ..schema import FILTER_METHOD, SIMILARITY_METHOD
 from ..session import ensure_checkpoint_dir
 from .ordering import number_rows, top_k_per_group
+from .staging import staged
 
 CLICK_KEY = ["show_id", "title", "action_type", "interaction_time"]
 SEARCH_KEY = ["search_method", "query_parameters", "results_count", "search_time"]
@@ -185,11 +186,11 @@ def approx_top_viewed_titles(clicks: DataFrame, support: float = 0.01, error: fl
     summaries = clicks.select("show_id").mapInPandas(
         _misra_gries(counters), "show_id string, count long, is_total boolean"
     )
-    merged = summaries.groupBy("show_id", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where("is_total").agg(F.sum("count").alias("_n"))
-    candidates = merged.where(~F.col("is_total")).crossJoin(F.broadcast(total))
-    kept = candidates.where(F.col("count") >= (support - slack) * F.col("_n"))
-    return kept.select("show_id", (F.col("count") + F.floor(F.col("_n") * slack / 2)).cast("long").alias("estimate"))
+    # Written once, so that the log is read in a single pass.
+    merged = staged(summaries.groupBy("show_id", "is_total").agg(F.sum("count").alias("count")), "click-summaries")
+    total = merged.where("is_total").agg(F.sum("count")).first()[0] or 0
+    kept = merged.where(~F.col("is_total") & (F.col("count") >= (support - slack) * total))
+    return kept.select("show_id", (F.col("count") + int(total * slack / 2)).cast("long").alias("estimate"))
 
 
 def approx_daily_distinct_titles(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
