@@ -62,7 +62,7 @@ def stream_activity_log(spark: SparkSession, data_dir: str, checkpoint: str | No
         spark, data_dir, checkpoint, target, f"{target}_quarantine", max_files_per_trigger=max_files_per_trigger,
         table=table_file("user_interactions"),
     ).awaitTermination()
-    return st.read_written(spark, target, INTERACTION_SCHEMA)
+    return st.read_written(spark, target, INTERACTION_SCHEMA).drop("batch_id", "day")
 
 
 def live_kpis(spark: SparkSession, data_dir: str, checkpoint: str | None = None, target: str | None = None,

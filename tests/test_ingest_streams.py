@@ -174,3 +174,8 @@ def test_search_stream_and_live_kpis_match_batch(spark):
 
     want = catalog_kpis(dashboard_filter(fill_defaults(read_titles(spark, d)), type="Movie", country="india"))
     assert rows_of_spark(filtered) == rows_of_spark(want)
+
+
+def test_streamed_activity_log_matches_the_batch_writer(spark):
+    d = scale_dir("odd")
+    assert_same(ST.stream_activity_log(spark, d), duck(d), I.LOG_INTERACTIONS_SQL)
