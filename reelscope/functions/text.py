@@ -109,6 +109,14 @@ def split_list(
     return arr
 
 
+def distinct_parts(c: Column | str, exclude: Iterable[str] = ("",)) -> Column:
+    """The distinct parts of a comma list without white space around them, those in
+    ``exclude`` left out; an empty array for null."""
+    exclude = list(exclude)
+    parts = F.filter(F.transform(F.split(as_col(c), ","), trim_ws), lambda part: ~part.isin(*exclude))
+    return F.coalesce(F.array_distinct(parts), F.array().cast("array<string>"))
+
+
 def contains_ci(c: Column | str, text: Column | str) -> Column:
     """Literal substring test ignoring case; null never matches."""
     needle = F.lower(F.lit(text)) if isinstance(text, str) else F.lower(text)

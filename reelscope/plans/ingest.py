@@ -15,6 +15,8 @@ from ..session import fresh_dir
 from ..sources import logs
 from ..sources.catalog import ingest_exports, load_catalog, read_table, read_titles, table_path
 from ..sources.merged import merge_into_catalog, merge_into_history
+from ..sources.store import load_report
+from ..sources.store import refresh_store as refresh
 from .catalog import FILLED_TITLES_SQL
 
 
@@ -140,3 +142,24 @@ def log_searches(spark: SparkSession, data_dir: str, target: str | None = None,
     target = target or fresh_dir(spark, "searches")
     quarantine = quarantine or f"{target}_quarantine"
     return logs.log_searches(spark, read_table(spark, data_dir, "recommendation_logs"), target, quarantine)
+
+
+def refresh_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the catalog, its export and both logs into the store at ``store_dir`` (a fresh one
+    by default) and report what each of its tables received, rejected and now holds."""
+    names = ("titles", "title_exports", "user_interactions", "recommendation_logs")
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return load_report(refresh(spark, *tables, store_dir or fresh_dir(spark, "store")), *tables)
+
+
+REFRESH_STORE_SQL = f"""
+SELECT 'catalog' AS table_name, (SELECT count(*) FROM titles) + (SELECT count(*) FROM title_exports) AS received,
+       (SELECT count(*) FROM title_exports WHERE NOT coalesce({_HAS_ID}, false)) AS rejected, (SELECT count(*) FROM ({UPSERT_CATALOG_FROM_EXPORTS_SQL})) AS stored
+UNION ALL
+SELECT 'user_interactions', (SELECT count(*) FROM user_interactions), (SELECT count(*) FROM user_interactions) - stored, stored
+FROM (SELECT count(*) AS stored FROM ({LOG_INTERACTIONS_SQL}))
+UNION ALL
+SELECT 'recommendation_logs', count(*), count(*) - stored, stored FROM recommendation_logs,
+       (SELECT count(*) AS stored FROM recommendation_logs WHERE query_parameters IS NULL OR trim(query_parameters) LIKE '{{%}}')
+GROUP BY stored
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.catalog_merge import title_history, upsert_catalog
-from ..schema import CATALOG_SCHEMA
+from ..schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 
 MERGED_SCHEMA = T.StructType(
     [*CATALOG_SCHEMA, T.StructField("source", T.StringType()), T.StructField("updated_at", T.TimestampType())]
@@ -41,11 +41,14 @@ def _add(table: DataFrame, path: str, schema: T.StructType, number: str, value:
     return table.sparkSession.read.schema(schema).parquet(f"{path}/{number}={value}")
 
 
-def merge_into_catalog(spark: SparkSession, titles: DataFrame, exports: DataFrame, path: str) -> DataFrame:
+def merge_into_catalog(spark: SparkSession, titles: DataFrame, exports: DataFrame, path: str, add_titles: bool = False) -> DataFrame:
     """Merge ``exports`` into the merged catalog at ``path`` and return its new version.
-    The first merge starts from ``titles``. A line older than the one that a title already
-    comes from changes nothing."""
+    The first merge starts from ``titles``; with ``add_titles`` later ones add those that the
+    catalog lacks. A line older than the one that a title already comes from changes nothing."""
     current, version = _newest(spark, path, MERGED_SCHEMA, "version")
+    if current is not None and add_titles:
+        new = titles.join(current.select("show_id"), "show_id", "left_anti").select(*CATALOG_COLUMNS)
+        current = current.unionByName(new.withColumn("source", F.lit("titles")), allowMissingColumns=True)
     return _add(upsert_catalog(current or titles, exports), path, MERGED_SCHEMA, "version", version + 1)
 
 
