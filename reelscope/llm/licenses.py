@@ -31,6 +31,13 @@ _CC_PARTS = {
 }
 _CC_KINDS = ["by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"]
 
+# One-line notices for source files name the license by a standard identifier.
+_IDENTIFIERS = {
+    "MIT": "mit", "Apache-2.0": "apache-2.0", "GPL-2.0": "gpl", "GPL-3.0": "gpl", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "AGPL-3.0": "agpl",
+    "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "ISC": "isc", "Zlib": "zlib", "BSL-1.0": "bsl-1.0", "MPL-2.0": "mpl-2.0",
+    "EPL-2.0": "epl-2.0", "Unlicense": "unlicense", "CC0-1.0": "cc0", **{f"CC-{kind.upper()}-4.0": f"cc-{kind}" for kind in _CC_KINDS},
+}
+
 # Notices as their licenses word them, with a label each. Words in brackets name the license:
 # without them in one piece, the rest of the notice gives no label.
 TEMPLATES = [
@@ -71,6 +78,7 @@ TEMPLATES = [
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc0", "To the extent possible under law, the author has [waived all copyright] and related or neighboring rights to this work"),
     ("cc0", "Licensed under [CC0 1.0] Universal"),
+    *((label, f"[SPDX-License-Identifier: {name}]") for name, label in _IDENTIFIERS.items()),
     *((f"cc-{kind}", f"Licensed under [CC {kind}] 4.0.") for kind in _CC_KINDS),
     *((f"cc-{kind}", f"Licensed under {article} [Creative Commons {' '.join(name)}] 4.0 International License")
       for kind in _CC_KINDS for name in product(*map(_CC_PARTS.get, kind.split("-"))) for article in ("a", "the")),
