@@ -12,7 +12,7 @@ from ..operators.cleaning import fill_defaults
 from ..operators.staging import staged
 from ..session import fresh_dir
 from ..sources.catalog import read_table, read_titles
-from .activity import DEDUPE_INTERACTIONS_SQL
+from .activity import DEDUPE_INTERACTIONS_SQL, PARAM_PAIRS_SQL
 from .catalog import FILLED_TITLES_SQL
 from .ingest import CATALOG_HISTORY_SQL
 from .visitors import RECOMMENDATION_CLICK_ATTRIBUTION_SQL, recommendation_click_attribution
@@ -41,7 +41,8 @@ def question_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.question_mentions(read_table(spark, data_dir, "assistant_questions"), read_titles(spark, data_dir))
 
 
-_WORDS = r"regexp_extract_all(lower({0}), '[\p{{L}}\p{{Nd}}_]+')"
+# The lower case of a dotted capital I is two characters, the second of which is no letter.
+_WORDS = r"regexp_extract_all(lower(replace({0}, 'İ', 'i' || chr(775))), '[\p{{L}}\p{{Nd}}_]+')"
 
 QUESTION_MENTIONS_SQL = f"""
 WITH k AS (SELECT show_id, 'title' AS kind, array_to_string({_WORDS.format("title")}, ' ') AS name FROM titles
@@ -64,10 +65,10 @@ def replay_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.replay_searches(read_table(spark, data_dir, "recommendation_logs"), fill_defaults(read_titles(spark, data_dir)))
 
 
-REPLAY_SEARCHES_SQL = rf"""
-WITH p AS (SELECT *, replace(replace(query_parameters, '''', '"'), '\"', '"') AS j FROM recommendation_logs
-           WHERE search_method = 'Multi-Attribute Filter' AND json_valid(replace(query_parameters, '''', '"'))),
-a AS (SELECT j->>'genre' AS genre, j->>'type' AS type, j->>'era' AS era, j->>'rating' AS rating, count(*) AS searches,
+REPLAY_SEARCHES_SQL = f"""
+WITH p AS (SELECT map_from_entries([{{'k': toks[2 * i - 1], 'v': toks[2 * i]}} for i in range(1, len(toks) // 2 + 1)]) AS m, * FROM ({PARAM_PAIRS_SQL})
+           WHERE search_method = 'Multi-Attribute Filter'),
+a AS (SELECT m['genre'] AS genre, m['type'] AS type, m['era'] AS era, m['rating'] AS rating, count(*) AS searches,
              arg_max(results_count, (search_time, log_id)) AS logged_results FROM p GROUP BY ALL),
 m AS (SELECT a.genre, a.type, a.era, a.rating, count(*) AS matches, list(t.show_id ORDER BY release_year DESC NULLS LAST, t.show_id)[1:10] AS top_ids
       FROM a JOIN ({FILLED_TITLES_SQL}) t ON (a.genre = 'All Genres' OR contains(lower(t.listed_in), lower(a.genre)))
