@@ -43,7 +43,9 @@ def append_new(
     existing = _existing(spark, target, key, days)
     if existing is not None:
         rows = rows.join(existing, key, "left_anti")
-    writer = rows.withColumn("day", utc_date(day_of)).write if day_of else rows.write
+    # Rows of a day are brought together, so that each day gets few files; adaptive execution
+    # splits days that are too large for one task.
+    writer = rows.withColumn("day", utc_date(day_of)).hint("rebalance", "day").write if day_of else rows.write
     if day_of:
         writer = writer.partitionBy("day")
     writer.mode("append").parquet(target)
