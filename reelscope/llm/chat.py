@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 
 from .words import map_batches
 
+# Bytes of conversations that a task turns into Python values at a time; tokens and their
+# spans take many times more there.
+PIECE_BYTES = 1 << 20
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 _TURNS = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.S)
 
@@ -115,7 +119,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str, loss_role: st
                 out[name].append(value)
         return out | {"conv_id": batch["conv_id"]}
 
-    return map_batches(whole, rows, _FORMATTED)
+    return map_batches(whole, rows, _FORMATTED, PIECE_BYTES)
 
 
 _DIGESTS = pa.schema([
@@ -141,4 +145,5 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 out[name].append(value)
         return out | {"conv_id": batch["conv_id"]}
 
-    return map_batches(formatted.select("conv_id", "formatted", "token_starts", "token_ends", "loss_mask"), rows, _DIGESTS)
+    columns = formatted.select("conv_id", "formatted", "token_starts", "token_ends", "loss_mask")
+    return map_batches(columns, rows, _DIGESTS, PIECE_BYTES)

@@ -60,12 +60,25 @@ def values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
-def map_batches(df: DataFrame, rows: Callable[[dict[str, list]], dict], schema: pa.Schema) -> DataFrame:
+def pieces(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in pieces of at most ``most_bytes`` or of one row."""
+    if batch.num_rows < 2 or batch.nbytes <= most_bytes:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from pieces(batch.slice(0, half), most_bytes)
+        yield from pieces(batch.slice(half), most_bytes)
+
+
+def map_batches(
+    df: DataFrame, rows: Callable[[dict[str, list]], dict], schema: pa.Schema, most_bytes: int | None = None
+) -> DataFrame:
     """Apply ``rows`` to each Arrow batch: columns by name in, columns of ``schema`` out.
-    Batches hold a bounded number of rows, so a task never holds its whole partition."""
+    Batches hold a bounded number of rows, so a task never holds its whole partition. Where
+    rows grow much as Python values, ``most_bytes`` bounds how much is handed over at once."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in (pieces(whole, most_bytes) if most_bytes else [whole])):
             found = rows({name: values(batch.column(k)) for k, name in enumerate(batch.schema.names)})
             yield pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) for f in schema], schema=schema)
 

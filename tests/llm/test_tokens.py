@@ -13,6 +13,7 @@ from reelscope.llm import tokens
 from reelscope.llm.chat import conversation_digests, escape, format_conversations, parse, render, unescape
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.token_files import read_token_files, write_token_files
+from reelscope.llm.words import map_batches
 
 ROWS = [
     (7, "Hello, wordy world!! It's 42."), (3, None), (5, ""), (5, "same id, other text"), (9, "ñandú İstanbul \U0001f600 tab\there\r\nline"),
@@ -111,3 +112,18 @@ def test_conversations_read_back(spark, tokenizer_dir):
         row = found[conv_id]
         assert (row.n_turns, row.turns_sha256) == (len(turns), sha256(said.encode()).hexdigest())
         assert (row.loss_chars, row.loss_sha256) == (len(loss), sha256(loss.encode()).hexdigest())
+
+
+def test_large_batches_are_handed_over_in_small_pieces(spark):
+    lengths = [10] * 500 + [5000] + [10] * 499
+    texts = spark.range(0, 1000, 1, 1).selectExpr("id", "repeat('x', if(id = 500, 5000, 10)) as text")
+
+    def sizes(batch: dict) -> dict:
+        return batch | {"rows": [len(batch["id"])] * len(batch["id"]), "length": [len(text) for text in batch["text"]]}
+
+    schema = pa.schema([("id", pa.int64()), ("rows", pa.int64()), ("length", pa.int64())])
+    found = map_batches(texts, sizes, schema, 2000).collect()
+    assert [row["id"] for row in found] == list(range(1000))
+    assert [row["length"] for row in found] == lengths
+    assert found[500]["rows"] == 1
+    assert max(row["rows"] for row in found) <= 2000 // 10
