@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -96,12 +96,16 @@ def _features(documents: DataFrame, n: int, percent: int) -> DataFrame:
     def rows(batch: dict) -> dict:
         out = {name: [] for name in _FEATURES.names}
         first: dict[int, int] = {}
+        seen: set[int | None] = set()
         for text in batch["text"]:
             grams = gram_set(text, n)
             digest = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
             node = int.from_bytes(digest[:8], "little", signed=True) if digest else None
             shown, met = [], set()
-            for group in signatures(grams, percent).view(np.int64).tolist():
+            # A copy of a set in the same batch has nothing to add.
+            new = node is not None and node not in seen
+            seen.add(node)
+            for group in signatures(grams, percent).view(np.int64).tolist() if new else ():
                 holder = first.setdefault(group, node)
                 if holder != node:
                     met.add(holder)
@@ -116,10 +120,11 @@ def _features(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _gatherings(features: DataFrame) -> DataFrame:
     """Sets that meet in a group, directly or through others: (node, gathering)."""
+    # Groups are the largest table here by far: they are shuffled once, and a window finds the
+    # first holder of each where they lie. A batch shows a group once, so no window is long.
     groups = features.select("node", F.explode("shown").alias("group"))
-    holders = groups.groupBy("group").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    ends = holders.where("a <> b").select("group", "a")
-    meets = groups.join(ends, "group").where("a <> node").select("a", F.col("node").alias("b"))
+    first = F.min("node").over(Window.partitionBy("group"))
+    meets = groups.withColumn("a", first).where("a <> node").select("a", F.col("node").alias("b"))
     # A text copied into many batches is met in each: the others list it, not it all others.
     local = features.select(F.explode("met").alias("a"), F.col("node").alias("b"))
     # A set meets others in many groups, mostly the same few: linking those to the smallest of
