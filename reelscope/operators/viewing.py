@@ -57,8 +57,9 @@ def forecast_views(clicks: DataFrame, titles: DataFrame) -> tuple[DataFrame, Dat
     monday = F.date_sub(F.next_day(utc_date("interaction_time"), "Mon"), 7)
     current = F.lit(clicks.agg(F.max("interaction_time").alias("interaction_time")).select(monday).first()[0]).cast("date")
     age = (F.date_diff(current, monday) / 7).cast("int")  # 1 for the last complete week
-    known = dedupe_interactions(clicks).join(titles.select("show_id").distinct(), "show_id", "left_semi")
-    weekly = staged(known.groupBy("show_id", age.alias("age")).agg(F.count("*").alias("n")).where("age > 0"), "weekly-views")
+    # Counted before titles are joined, so that no task gathers the clicks of one title.
+    counts = dedupe_interactions(clicks).groupBy("show_id", age.alias("age")).agg(F.count("*").alias("n")).where("age > 0")
+    weekly = staged(counts.join(titles.select("show_id").distinct(), "show_id", "left_semi"), "weekly-views")
     span = weekly.agg(F.max("age")).first()[0] or 0
 
     def mean(before: int, decay: float) -> Column:

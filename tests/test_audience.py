@@ -112,3 +112,28 @@ def test_few_different_tastes_are_segments_of_their_own(spark):
     assert rows_of_spark(found) == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 2), (6, 1)]
     assert table.count() == 3
     assert segments.audience_segments(tastes.limit(0), [])[0].count() == 0
+
+
+def test_clicks_are_counted_before_titles_are_joined(spark, monkeypatch, capsys):
+    """Else one task would gather all clicks of a much viewed title, if titles are too many to broadcast."""
+    def explained(df, name):
+        if name == "weekly-views":
+            df.explain()
+        return staged(df, name)
+
+    staged = viewing.staged
+    monkeypatch.setattr(viewing, "staged", explained)
+    start = datetime(2024, 1, 1)
+    clicks = spark.createDataFrame(
+        [(i, "a", "A", "view", start + timedelta(days=i)) for i in range(30)],
+        "interaction_id long, show_id string, title string, action_type string, interaction_time timestamp",
+    )
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found, _ = viewing.forecast_views(clicks, spark.createDataFrame([("a",)], "show_id string"))
+        assert found.count() == 2 * viewing.WEEKS
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("LeftSemi") < plan.index("HashAggregate(keys=[show_id")
