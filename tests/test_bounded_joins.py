@@ -1,5 +1,6 @@
 """Joins and scorings whose copies and broadcasts stay bounded as the catalog grows."""
 
+from reelscope.operators.similarity import BLOCKS, deal_in_blocks
 from reelscope.operators.substring_join import as_docs, field_matches
 
 
@@ -14,3 +15,12 @@ def test_the_gram_index_is_not_broadcast(spark, scratch_dir):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     joins = [line for line in plan.splitlines() if "Join [" in line and "key#" in line and "LeftOuter" not in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_tiles_are_copied_once_per_block(spark):
+    count = 300
+    dealt, size, blocks = deal_in_blocks(spark.range(count).withColumnRenamed("id", "tile"), count)
+    met = {(r.a, r.b, r.tile) for r in dealt.select("a", "b", "tile").collect()}
+    assert blocks <= BLOCKS and len(met) == dealt.count() == count * blocks
+    # Every two tiles meet in one pair of blocks.
+    assert all((max(x // size, y // size), min(x // size, y // size), t) in met for x in range(count) for y in range(0, count, 7) for t in (x, y))
