@@ -1,6 +1,6 @@
 """Joins and scorings whose copies and broadcasts stay bounded as the catalog grows."""
 
-from reelscope.operators.similarity import BLOCKS, deal_in_blocks
+from reelscope.operators.similarity import BLOCKS, deal_in_blocks, nearest_in_tiles
 from reelscope.operators.substring_join import as_docs, field_matches
 
 
@@ -24,3 +24,19 @@ def test_tiles_are_copied_once_per_block(spark):
     assert blocks <= BLOCKS and len(met) == dealt.count() == count * blocks
     # Every two tiles meet in one pair of blocks.
     assert all((max(x // size, y // size), min(x // size, y // size), t) in met for x in range(count) for y in range(0, count, 7) for t in (x, y))
+
+
+def test_pruned_neighbours_leave_tasks_as_each_titles_best(spark):
+    vectors = {f"s{i:02}": {"common": 0.6, f"rare{i % 3}": 0.5 + i / 100} for i in range(30)}
+    weights = spark.createDataFrame([(i, t, w) for i, v in vectors.items() for t, w in v.items()], "show_id string, term string, weight double")
+    titles = spark.createDataFrame([(i,) for i in vectors], "show_id string")
+    numbers, found = nearest_in_tiles(titles, weights, 2, tile_titles=30, max_holders=10)
+    names = {r.ix: r.show_id for r in numbers.collect()}
+    best = {}
+    for r in found.collect():
+        best.setdefault(names[r.seed_ix], []).append(names[r.ix])
+    # Titles that share only the common term are no candidates, however close they are.
+    def nearest(seed):
+        others = [i for i in vectors if i != seed and int(i[1:]) % 3 == int(seed[1:]) % 3]
+        return sorted(others, key=lambda i: -int(i[1:]))[:2]
+    assert best == {seed: nearest(seed) for seed in vectors}
