@@ -13,6 +13,8 @@ from .words import map_batches, text_bytes
 
 # Rules are learned from at most this many labelled documents, those whose ids hash lowest.
 SAMPLE_DOCUMENTS = 20_000
+# Most bytes of text that a task counts at once.
+BATCH_BYTES = 8 << 20
 
 REPEAT_WINDOW = 8
 _SYMBOLS = b"#*$%&|<>"
@@ -83,7 +85,7 @@ def document_counts(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     key = F.xxhash64(F.col(text_col)).alias("text_key")
     texts = documents.select(F.col(id_col).cast("long").alias("id"), key, text_bytes(text_col).alias("text"))
-    counted = map_batches(texts, rows, _COUNTED)
+    counted = map_batches(texts, rows, _COUNTED, BATCH_BYTES)
     return counted.withColumns({f: F.col(a) / F.greatest(F.col(b), F.lit(1)) for f, (a, b) in FEATURES.items()})
 
 

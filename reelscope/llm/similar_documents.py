@@ -29,6 +29,8 @@ from .words import WordHashes, map_batches, text_bytes
 # A tile holds about this many n-grams and documents; a task joins two tiles.
 TILE_GRAMS = 1_000_000
 TILE_DOCUMENTS = 3_000
+# Most bytes of text whose n-grams a task holds at once.
+BATCH_BYTES = 32 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _hashes = WordHashes()
@@ -89,33 +91,48 @@ _FEATURES = pa.schema([
 ])
 
 
+def _first_holders(shown: list[np.ndarray]) -> tuple[pa.ListArray, list[list[int]]]:
+    """Leave each group to the first row that shows it: per row the groups left to it, and the
+    rows that others of its groups were left to. A batch shows millions of groups, so they stay
+    in arrays, of which an eighth is sorted at a time."""
+    row = np.repeat(np.arange(len(shown), dtype=np.int32), [len(groups) for groups in shown])
+    groups = np.concatenate([*shown, np.empty(0, np.int64)])
+    holder = np.empty_like(row)
+    for part in range(8):
+        at = np.flatnonzero((groups & 7) == part)
+        _, first, number = np.unique(groups[at], return_index=True, return_inverse=True)
+        holder[at] = row[at[first]][number]
+    own = holder == row
+    ends = np.cumsum(np.bincount(row[own], minlength=len(shown)))
+    met: list[list[int]] = [[] for _ in shown]
+    for pair in np.unique(row[~own].astype(np.int64) * len(shown) + holder[~own]).tolist():
+        met[pair // len(shown)].append(pair % len(shown))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(groups[own])), met
+
+
 def _features(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document its set's size and digest, the groups it shows, and the documents it
     meets within its own batch: a group that a batch shows often leaves it once."""
 
     def rows(batch: dict) -> dict:
-        out = {name: [] for name in _FEATURES.names}
-        first: dict[int, int] = {}
-        seen: set[int | None] = set()
+        sizes, digests, nodes, shown = [], [], [], []
+        seen: set[int | None] = {None}
         for text in batch["text"]:
             grams = gram_set(text, n)
             digest = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
             node = int.from_bytes(digest[:8], "little", signed=True) if digest else None
-            shown, met = [], set()
             # A copy of a set in the same batch has nothing to add.
-            new = node is not None and node not in seen
+            shown.append((grams[:0] if node in seen else signatures(grams, percent)).view(np.int64))
             seen.add(node)
-            for group in signatures(grams, percent).view(np.int64).tolist() if new else ():
-                holder = first.setdefault(group, node)
-                if holder != node:
-                    met.add(holder)
-                else:
-                    shown.append(group)
-            for name, value in zip(_FEATURES.names[2:], (len(grams), digest, node, shown, list(met))):
-                out[name].append(value)
-        return out | {"id": batch["id"], "text_key": batch["text_key"]}
+            for column, value in zip((sizes, digests, nodes), (len(grams), digest, node)):
+                column.append(value)
+        own, met = _first_holders(shown)
+        return {
+            "id": batch["id"], "text_key": batch["text_key"], "n_grams": sizes, "digest": digests, "node": nodes,
+            "shown": own, "met": [[nodes[k] for k in rows] for rows in met],
+        }
 
-    return map_batches(documents, rows, _FEATURES)
+    return map_batches(documents, rows, _FEATURES, BATCH_BYTES)
 
 
 def _gatherings(features: DataFrame) -> DataFrame:
@@ -174,7 +191,7 @@ def _links(documents: DataFrame, tiles: DataFrame, n: int, percent: int) -> Data
         pairs = linked([np.frombuffer(g, np.uint64) for g in tile["grams"]], percent)
         return pd.DataFrame([(ids[x], ids[y]) for x, y in pairs], columns=["a", "b"], dtype="int64")
 
-    found = map_batches(documents.join(broadcast_if_small(tiles), "id"), sets, _SETS)
+    found = map_batches(documents.join(broadcast_if_small(tiles), "id"), sets, _SETS, BATCH_BYTES // 4)
     return found.groupBy("place", "large", "i", "j").applyInPandas(join, "a long, b long")
 
 
