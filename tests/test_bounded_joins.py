@@ -1,7 +1,31 @@
 """Joins and scorings whose copies and broadcasts stay bounded as the catalog grows."""
 
+from reelscope.operators.questions import answer_questions
 from reelscope.operators.similarity import BLOCKS, deal_in_blocks, nearest_in_tiles
 from reelscope.operators.substring_join import as_docs, field_matches
+from reelscope.schema import CATALOG_SCHEMA
+
+
+def broadcast_joins(df):
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+
+
+def small_tables(spark, folder):
+    """One title and two made-up questions, written so that Spark knows how small they are."""
+    title = {"show_id": "s1", "type": "Movie", "title": "Harbour Lights", "listed_in": "Dramas", "director": "Ada Brook"}
+    spark.createDataFrame([tuple(map(title.get, CATALOG_SCHEMA.names))], CATALOG_SCHEMA).write.parquet(folder + "/titles.parquet")
+    asked = spark.createDataFrame([(1, "Harbour Lights"), (2, "how many movies")], "question_id bigint, question string")
+    asked.selectExpr("*", "timestamp '2024-05-01 10:00:00' AS asked_at").write.parquet(folder + "/assistant_questions.parquet")
+    return spark.read.parquet(folder + "/titles.parquet"), spark.read.parquet(folder + "/assistant_questions.parquet")
+
+
+def test_answers_broadcast_lookup_tables_alone(spark, scratch_dir):
+    titles, questions = small_tables(spark, scratch_dir)
+    answers = answer_questions(questions, titles)
+    assert {(r.question_id, r.intent) for r in answers.collect()} == {(1, "title_fallback"), (2, "count")}
+    joins = broadcast_joins(answers)
+    assert joins and all("c_country#" in line for line in joins)
 
 
 def test_the_gram_index_is_not_broadcast(spark, scratch_dir):
