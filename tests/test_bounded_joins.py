@@ -3,6 +3,7 @@
 from reelscope.operators.questions import answer_questions
 from reelscope.operators.similarity import BLOCKS, deal_in_blocks, nearest_in_tiles
 from reelscope.operators.substring_join import as_docs, field_matches
+from reelscope.plans.assistant import assistant_intent_mix
 from reelscope.schema import CATALOG_SCHEMA
 
 
@@ -41,6 +42,13 @@ def test_the_gram_index_is_not_broadcast(spark, scratch_dir):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_intent_mix_broadcasts_no_answers(spark, scratch_dir):
+    small_tables(spark, scratch_dir)
+    mix = assistant_intent_mix(spark, scratch_dir)
+    assert {(r.intent, r.questions, r.share) for r in mix.collect()} == {("title_fallback", 1, 50.0), ("count", 1, 50.0)}
+    assert not [line for line in broadcast_joins(mix) if "[question_id#" in line]
+
+
 def test_tiles_are_copied_once_per_block(spark):
     count = 300
     dealt, size, blocks = deal_in_blocks(spark.range(count).withColumnRenamed("id", "tile"), count)
