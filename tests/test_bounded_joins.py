@@ -58,6 +58,11 @@ def test_tiles_are_copied_once_per_block(spark):
     assert all((max(x // size, y // size), min(x // size, y // size), t) in met for x in range(count) for y in range(0, count, 7) for t in (x, y))
 
 
+def test_copies_of_a_tile_do_not_grow_with_the_catalog(spark):
+    dealt, _, blocks = deal_in_blocks(spark.range(3000).withColumnRenamed("id", "tile"), 3000)
+    assert blocks <= BLOCKS and dealt.count() == 3000 * blocks
+
+
 def test_pruned_neighbours_leave_tasks_as_each_titles_best(spark):
     vectors = {f"s{i:02}": {"common": 0.6, f"rare{i % 3}": 0.5 + i / 100} for i in range(30)}
     weights = spark.createDataFrame([(i, t, w) for i, v in vectors.items() for t, w in v.items()], "show_id string, term string, weight double")
