@@ -1,7 +1,9 @@
 """Joins and scorings whose copies and broadcasts stay bounded as the catalog grows."""
 
+import random
+
 from reelscope.operators.questions import answer_questions
-from reelscope.operators.similarity import BLOCKS, deal_in_blocks, nearest_in_tiles
+from reelscope.operators.similarity import BLOCKS, deal_in_blocks, linked_in_tiles, nearest_in_tiles
 from reelscope.operators.substring_join import as_docs, field_matches
 from reelscope.plans.assistant import assistant_intent_mix
 from reelscope.schema import CATALOG_SCHEMA
@@ -77,3 +79,24 @@ def test_pruned_neighbours_leave_tasks_as_each_titles_best(spark):
         others = [i for i in vectors if i != seed and int(i[1:]) % 3 == int(seed[1:]) % 3]
         return sorted(others, key=lambda i: -int(i[1:]))[:2]
     assert best == {seed: nearest(seed) for seed in vectors}
+
+
+def test_only_linked_titles_leave_the_tasks(spark):
+    chance = random.Random(5)
+    vectors = {}
+    for i in range(240):
+        # Every third title is close to the one before it; all hold a few common terms.
+        held = {f"t{chance.randrange(400)}": 1.0 for _ in range(5)} | {f"c{chance.randrange(4)}": 0.7, "c9": 0.4}
+        if i % 3 == 2:
+            held = vectors[f"s{i - 1:03}"] | {f"t{chance.randrange(400)}": chance.random()}
+        length = sum(w * w for w in held.values()) ** 0.5
+        vectors[f"s{i:03}"] = {t: w / length for t, w in held.items()}
+    weights = spark.createDataFrame([(i, t, w) for i, v in vectors.items() for t, w in v.items()], "show_id string, term string, weight double")
+    titles = spark.createDataFrame([(i,) for i in vectors], "show_id string")
+    for threshold in (0.2, 0.9):
+        want = {
+            frozenset((a, b)) for a, v in vectors.items() for b, w in vectors.items()
+            if a < b and round(sum(x * w.get(t, 0) for t, x in v.items()), 6) >= threshold
+        }
+        found = linked_in_tiles(titles, weights, threshold, tile_titles=50).collect()
+        assert len(found) == len(want) and {frozenset(r) for r in found} == want
