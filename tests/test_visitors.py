@@ -113,3 +113,17 @@ def test_a_week_without_views_breaks_the_previous_place(spark):
     assert [(str(r.week_start), r.views, r.previous_rank, r.weeks_listed) for r in rows] == [
         ("2026-03-02", 2, None, 1), ("2026-03-09", 1, 1, 2), ("2026-03-23", 1, None, 3),
     ]
+
+
+def test_visits_of_many_events_are_found_in_small_tasks(spark, monkeypatch):
+    from reelscope.operators import ordering
+
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    clicks = spark.sql("SELECT id AS interaction_id, 's1' AS show_id, 'A' AS title, 'view' AS action_type, timestamp_seconds(id * 600) AS interaction_time FROM range(400)")
+    visitors = spark.sql("SELECT id AS interaction_id, id % 80 AS visitor_id FROM range(400)")
+    searches = spark.createDataFrame([], "log_id long, search_method string, query_parameters string, results_count int, search_time timestamp")
+    results = spark.createDataFrame([], "log_id long, visitor_id long, shown array<string>")
+    visits = vis.visitor_sessions(clicks, visitors, searches, results)
+    assert "REPARTITION_BY_NUM" in visits._jdf.queryExecution().executedPlan().toString()
+    rows = visits.collect()
+    assert len(rows) == 400 and {r.session_no for r in rows} == set(range(1, 6)) and all(r.clicks == 1 for r in rows)
