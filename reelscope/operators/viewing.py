@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.text import distinct_parts
 from ..functions.values import utc_date
 from .activity import dedupe_interactions
+from .ordering import dealt
 from .staging import broadcast_if_small, staged
 
 # Weeks that are forecast, and as many that the forecast is tested on.
@@ -40,7 +41,10 @@ def monthly_viewing(clicks: DataFrame, visitors: DataFrame, history: DataFrame)
     )
     seen = views.join(broadcast_if_small(versions), "show_id").where(held)
     month = F.trunc(utc_date("interaction_time"), "month").alias("month")
-    each = seen.select(month, "visitor_id", F.explode("facets").alias("of")).select("month", "of.facet", "of.value", "visitor_id")
+    # Dealt before they are exploded, views are counted where they lie. Each has several values,
+    # so tasks get fewer of them.
+    seen = dealt(seen.select(month, "visitor_id", "facets"), 2 * clicks.count(), "month", "visitor_id")
+    each = seen.select("month", "visitor_id", F.explode("facets").alias("of")).select("month", "of.facet", "of.value", "visitor_id")
     by_visitor = each.groupBy("month", "facet", "value", "visitor_id").agg(F.count("*").alias("views"))
     return by_visitor.groupBy("month", "facet", "value").agg(F.sum("views").alias("views"), F.count("visitor_id").alias("visitors"))
 

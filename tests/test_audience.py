@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck, rows_of_spark, scale_dir
-from reelscope.operators import names, segments, viewing
+from reelscope.operators import names, ordering, segments, viewing
 from reelscope.plans import audience as A
 from reelscope.plans import ingest
 from reelscope.sources.catalog import read_table, read_titles
@@ -137,3 +137,14 @@ def test_clicks_are_counted_before_titles_are_joined(spark, monkeypatch, capsys)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     plan = capsys.readouterr().out
     assert 0 < plan.index("LeftSemi") < plan.index("HashAggregate(keys=[show_id")
+
+
+def test_views_of_large_logs_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    clicks = spark.sql("SELECT id AS interaction_id, 's1' AS show_id, 'A' AS title, 'view' AS action_type, timestamp_seconds(id * 86400) AS interaction_time FROM range(200)")
+    visitors = spark.sql("SELECT id AS interaction_id, nullif(id % 40, 0) AS visitor_id FROM range(200)")
+    history = spark.sql("SELECT 's1' AS show_id, 'Movie' AS type, 'PG' AS rating, 'Chile, Peru' AS country, 'Dramas' AS listed_in, CAST(NULL AS timestamp) AS valid_from, CAST(NULL AS timestamp) AS valid_to")
+    report = viewing.monthly_viewing(clicks, visitors, history)
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    found = {(str(r.month), r.value): (r.views, r.visitors) for r in report.collect()}
+    assert len(found) == 7 * 6 and found["1970-01-01", "Peru"] == (31, 30) and found["1970-03-01", "all"] == (31, 30)
