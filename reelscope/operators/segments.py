@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import distinct_parts
 from .activity import dedupe_interactions
+from .ordering import dealt
 from .staging import broadcast_if_small, staged
 
 # Rounds end once no more than this share of visitors would change groups.
@@ -29,6 +30,8 @@ def visitor_tastes(clicks: DataFrame, visitors: DataFrame, titles: DataFrame) ->
     genres in the order of these shares. A view is split evenly over its title's genres."""
     genres = titles.select("show_id", distinct_parts("listed_in").alias("genres")).where(F.size("genres") > 0)
     views = dedupe_interactions(clicks).select("interaction_id", "show_id").join(visitors.where("visitor_id IS NOT NULL"), "interaction_id")
+    # A visitor's views lie in one task from here on.
+    views = dealt(views, clicks.count(), "visitor_id")
     per_title = views.groupBy("visitor_id", "show_id").agg(F.count("*").alias("views"))
     part = (F.col("views") / F.size("genres")).alias("part")
     each = per_title.join(broadcast_if_small(genres), "show_id").select("visitor_id", part, F.explode("genres").alias("genre"))

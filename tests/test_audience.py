@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck, rows_of_spark, scale_dir
-from reelscope.operators import names, ordering, segments, viewing
+from reelscope.operators import names, ordering, segments, staging, viewing
 from reelscope.plans import audience as A
 from reelscope.plans import ingest
 from reelscope.sources.catalog import read_table, read_titles
@@ -148,3 +148,14 @@ def test_views_of_large_logs_are_counted_in_small_tasks(spark, monkeypatch):
     assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
     found = {(str(r.month), r.value): (r.views, r.visitors) for r in report.collect()}
     assert len(found) == 7 * 6 and found["1970-01-01", "Peru"] == (31, 30) and found["1970-03-01", "all"] == (31, 30)
+
+    plans = []
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staging.staged(df, name)
+
+    monkeypatch.setattr(segments, "staged", kept)
+    tastes, genres = segments.visitor_tastes(clicks, visitors, history)
+    assert "REPARTITION_BY_NUM" in plans[0]
+    assert genres == ["Dramas"] and {(r.visitor_id, *r.taste) for r in tastes.collect()} == {(v, 1.0) for v in range(1, 40)}
